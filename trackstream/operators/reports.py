@@ -55,10 +55,13 @@ def distance_travelled(positions: DataFrame, radius_km: float = EARTH_RADIUS_KM,
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & F.col("prev_latitude").isNotNull() & F.col("prev_longitude").isNotNull()
     )
+    # Summed as decimals: the total does not depend on how rows are split
+    # over tasks, which a floating-point sum would.
     dist = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude", radius_km)
+    total = F.sum(F.when(located, dist.cast("decimal(38,18)")))
     return paired.groupBy("track_id").agg(
         F.count(F.when(located, F.lit(1))).alias("steps"),
-        F.coalesce(F.sum(F.when(located, dist)), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(total.cast("double"), F.lit(0.0)).alias("distance_km"),
     )
 
 
@@ -116,15 +119,15 @@ def track_gaps(positions: DataFrame, runs: DataFrame, factor: float = 3.0,
 
 def receipt_latency(positions: DataFrame) -> DataFrame:
     """Fixes, mean and largest seconds from event time to receipt, per track (microsecond precision)."""
-    latency = (F.unix_micros(F.col("received_at")) - F.col("timestamp") * F.lit(1_000_000)) / F.lit(1e6)
+    latency_us = F.unix_micros(F.col("received_at")) - F.col("timestamp") * F.lit(1_000_000)
     return (
         positions.select("track_id", "seq", "timestamp", "received_at")
         .dropDuplicates(["track_id", "seq"])
         .groupBy("track_id")
         .agg(
             F.count(F.lit(1)).alias("fixes"),
-            F.avg(latency).alias("avg_latency_s"),
-            F.max(latency).alias("max_latency_s"),
+            (F.avg(latency_us) / F.lit(1e6)).alias("avg_latency_s"),
+            (F.max(latency_us) / F.lit(1e6)).alias("max_latency_s"),
         )
     )
 

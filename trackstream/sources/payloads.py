@@ -4,8 +4,9 @@ A position body looks like
 ``{"message": "success", "timestamp": T, "iss_position": {"latitude": L, "longitude": G}}``
 with numbers bare or quoted, keys in any order and any white space.  Bodies
 that cannot be decoded are dropped, never raised: one bad body must not fail
-a large job.  Leaves are parsed as text, validated with a pattern and cast
-with ``try_cast``, all inside the JVM.
+a large job.  Bodies are parsed into variants, which keep each field's JSON
+type; numbers are taken as they are and numeric strings are validated with a
+pattern and cast with ``try_cast``, all inside the JVM.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackstream.functions.timefmt import utc_text
-from trackstream.schemas import CREW_BODY_SCHEMA, POSITION_BODY_SCHEMA
+from trackstream.schemas import CREW_BODY_SCHEMA
 
 # A JSON number, or a string holding only one, with optional exponent.
 NUMBER = r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -24,16 +25,46 @@ INTEGER = r"^-?\d+$"
 NOMINAL_ALTITUDE_KM = 408.0
 
 
-def numeric_text(c: Column) -> Column:
-    return c.isNotNull() & c.rlike(NUMBER)
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def integral_text(c: Column) -> Column:
-    return c.isNotNull() & c.rlike(INTEGER)
+def _json_type(v: Column, path: str) -> Column:
+    """JSON type of the value at ``path``: null when absent, ``VOID`` for a JSON null."""
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _position_fields(body: Column) -> Column:
-    return F.from_json(body, POSITION_BODY_SCHEMA)
+def _is_number_type(t: Column) -> Column:
+    return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+
+
+def _number(v: Column, path: str) -> Column:
+    """A JSON number, or a string holding only a decimal number, as a double; else null."""
+    t = _json_type(v, path)
+    text = F.try_variant_get(v, path, "string")
+    return (
+        F.when(_is_number_type(t), F.try_variant_get(v, path, "double"))
+        .when((t == "STRING") & text.rlike(NUMBER), text.try_cast("double"))
+    )
+
+
+def _integer(v: Column, path: str) -> Column:
+    """A JSON integer, or a string holding only one, as a bigint; else null."""
+    t = _json_type(v, path)
+    text = F.try_variant_get(v, path, "string")
+    return (
+        F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
+        .when((t == "STRING") & text.rlike(INTEGER), text.try_cast("bigint"))
+    )
+
+
+def parse_object(body: Column) -> Column:
+    """The body as a variant when it is exactly one JSON object, else null.
+
+    ``try_parse_json`` is strict: truncated text, trailing garbage, HTML and
+    plain text all give null.
+    """
+    v = F.try_parse_json(body)
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def classify_position_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
@@ -41,34 +72,34 @@ def classify_position_payloads(payloads: DataFrame, body_col: str = "body") -> D
 
     Adds ``message``, ``timestamp`` (bigint), ``latitude``, ``longitude``
     (double) and ``status``: ``not_json`` when the body is not one JSON
-    object, ``not_success`` when ``message`` is not exactly ``success``,
-    ``bad_fields`` when a required field is missing, null, non-numeric or
-    (for the timestamp) not integral, else ``accepted``.  The decoded columns
-    are filled for every parsed body, whatever its status.
+    object, ``not_success`` when ``message`` is not exactly ``success``
+    (absent included), ``bad_fields`` when a required field is missing,
+    null, non-numeric or (for the timestamp) not integral, else
+    ``accepted``.  The decoded columns are filled for every object body,
+    whatever its message.
     """
-    rec = _position_fields(F.col(body_col))
-    parsed = payloads.withColumn("_rec", rec)
-    ts_txt = F.col("_rec.timestamp")
-    lat_txt = F.col("_rec.iss_position.latitude")
-    lon_txt = F.col("_rec.iss_position.longitude")
-    fields_ok = integral_text(ts_txt) & numeric_text(lat_txt) & numeric_text(lon_txt)
-    ts = F.when(integral_text(ts_txt), ts_txt.try_cast("bigint"))
-    lat = F.when(numeric_text(lat_txt), lat_txt.try_cast("double"))
-    lon = F.when(numeric_text(lon_txt), lon_txt.try_cast("double"))
-    status = (
-        F.when(F.col("_rec").isNull(), F.lit("not_json"))
-        .when(F.col("_rec.message").isNull() | (F.col("_rec.message") != F.lit("success")), F.lit("not_success"))
-        .when(~fields_ok | ts.isNull() | lat.isNull() | lon.isNull(), F.lit("bad_fields"))
-        .otherwise(F.lit("accepted"))
-    )
-    return parsed.select(
-        *[c for c in payloads.columns],
-        F.col("_rec.message").alias("message"),
+    parsed = payloads.withColumn("_v", parse_object(F.col(body_col)))
+    v = F.col("_v")
+    message = F.when(_json_type(v, "$.message") != "VOID", F.try_variant_get(v, "$.message", "string"))
+    ts = _integer(v, "$.timestamp")
+    lat = _number(v, "$.iss_position.latitude")
+    lon = _number(v, "$.iss_position.longitude")
+    decoded = parsed.select(
+        *payloads.columns,
+        v.isNotNull().alias("_object"),
+        message.alias("message"),
         ts.alias("timestamp"),
         lat.alias("latitude"),
         lon.alias("longitude"),
-        status.alias("status"),
     )
+    status = (
+        F.when(~F.col("_object"), F.lit("not_json"))
+        .when(F.col("message").isNull() | (F.col("message") != F.lit("success")), F.lit("not_success"))
+        .when(F.col("timestamp").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull(),
+              F.lit("bad_fields"))
+        .otherwise(F.lit("accepted"))
+    )
+    return decoded.withColumn("status", status).drop("_object")
 
 
 def decode_positions(payloads: DataFrame) -> DataFrame:
@@ -79,8 +110,11 @@ def decode_positions(payloads: DataFrame) -> DataFrame:
     timestamp (integral) and coordinates are numbers or numeric strings.
     """
     c = classify_position_payloads(payloads)
-    return c.where(F.col("status").isin("accepted", "not_success") & c.timestamp.isNotNull()
-                   & c.latitude.isNotNull() & c.longitude.isNotNull()).select(
+    decodable = (
+        F.col("status").isin("accepted", "not_success")
+        & F.col("timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+    return c.where(decodable).select(
         "track_id", "seq", "received_at", "message", "timestamp", "latitude", "longitude"
     )
 
@@ -112,19 +146,20 @@ def decode_crew(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     array.  ``number`` is kept as reported, even when it differs from the
     list length; each element of ``people`` stays JSON text, in order.
     """
-    rec = F.from_json(F.col(body_col), CREW_BODY_SCHEMA)
-    parsed = payloads.withColumn("_rec", rec)
-    num_txt = F.col("_rec.number")
+    parsed = payloads.withColumn("_v", parse_object(F.col(body_col)))
+    v = F.col("_v")
+    number = _integer(v, "$.number")
+    # Elements are re-read from the body text so that each keeps its key order.
+    people = F.from_json(F.col(body_col), CREW_BODY_SCHEMA)["people"]
     ok = (
-        F.col("_rec").isNotNull()
-        & (F.col("_rec.message") == F.lit("success"))
-        & integral_text(num_txt)
-        & num_txt.try_cast("bigint").isNotNull()
-        & F.col("_rec.people").isNotNull()
+        v.isNotNull()
+        & (F.try_variant_get(v, "$.message", "string") == F.lit("success"))
+        & number.isNotNull()
+        & _json_type(v, "$.people").startswith("ARRAY")
     )
     return parsed.where(ok).select(
         "poll_id",
         utc_text(F.col("received_at")).alias("fetch_time"),
-        num_txt.try_cast("bigint").alias("number"),
-        F.col("_rec.people").alias("people"),
+        number.alias("number"),
+        people.alias("people"),
     )
