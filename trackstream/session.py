@@ -65,3 +65,24 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{os.urandom(6).hex()}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Only the stateful stream enrichment runs Python on executors.  Where the
+    package is not installed on the cluster, it is zipped once per Spark
+    context and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_trackstream_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="trackstream-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "trackstream"), "zip", root_dir=os.path.dirname(package_dir), base_dir="trackstream"
+    )
+    sc.addPyFile(archive)
+    sc._trackstream_shipped = True
