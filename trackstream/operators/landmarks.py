@@ -81,20 +81,18 @@ def landmark_closest_approach(
 ) -> DataFrame:
     """Closest distance each track came to each landmark, with the fix that reached it.
 
-    Every located fix is expanded to its distance from each landmark and the
+    Every located fix is paired with each landmark by exploding the landmark
+    literal, the distance is an ordinary generated expression, and the
     minimum of ``(distance, seq, timestamp)`` is kept per track and landmark;
     the aggregate is partial, so each task sends at most one row per track
     and landmark to the shuffle.  Ties go to the smallest ``seq``.
     """
     marks = landmark_array(landmarks)
     located = fixes.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    per_mark = located.select(
-        "track_id", "seq", "timestamp",
-        F.explode(_distances(F.col("latitude"), F.col("longitude"), marks, radius_km)).alias("_d"),
-    )
-    best = per_mark.groupBy("track_id", F.col("_d.landmark_id").alias("landmark_id")).agg(
-        F.min(F.struct(F.col("_d.distance_km").alias("d"), F.col("seq").alias("s"),
-                       F.col("timestamp").alias("t"))).alias("_m")
+    per_mark = located.select("track_id", "seq", "timestamp", "latitude", "longitude", F.explode(marks).alias("_l"))
+    dist = haversine_km("latitude", "longitude", F.col("_l.latitude"), F.col("_l.longitude"), radius_km)
+    best = per_mark.groupBy("track_id", F.col("_l.landmark_id").alias("landmark_id")).agg(
+        F.min(F.struct(dist.alias("d"), F.col("seq").alias("s"), F.col("timestamp").alias("t"))).alias("_m")
     )
     return best.select(
         "track_id",

@@ -1,9 +1,9 @@
 """Line and payload validation with quarantine of the rejects.
 
-Landed lines are checked with Spark's strict JSON parser into a variant:
-``try_parse_json`` gives null for anything but one complete JSON value, and
-the variant keeps each field's JSON type, so a quoted number in a number
-field, or a number in a text field, can be told from a valid value.
+Landed lines are parsed into variants: ``try_parse_json`` gives null for
+text that is not JSON, and the variant keeps each field's JSON type, so a
+quoted number in a number field, or a number in a text field, can be told
+from a valid value.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackstream.functions.evaluation import with_columns_once
 from trackstream.sources.fix_records import is_blank
 from trackstream.sources.payloads import classify_position_payloads
 
@@ -20,9 +21,15 @@ TEXT_FIELDS = ["fetch_time", "orbit_phase"]
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field_type(v: Column, name: str) -> Column:
-    """JSON type of a top-level field: null when absent, ``VOID`` for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _field_type(object_schema: Column, name: str) -> Column:
+    """Type of one top-level field within ``schema_of_variant`` of an object; null when absent.
+
+    The schema text lists fields as ``name: TYPE``; a JSON null shows as
+    ``VOID``.  Reading all field types from one schema string costs one
+    traversal of the record instead of one per field.
+    """
+    t = F.regexp_extract(object_schema, rf"[<,] ?{name}: ([A-Z]+)", 1)
+    return F.when(t != "", t)
 
 
 def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -33,9 +40,10 @@ def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     schema fields is present but null or of the wrong JSON type; an integer
     suits a double field.
     """
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.withColumn("_v", v)
-    is_object = F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+    schema_text = F.schema_of_variant(F.try_parse_json(F.col(line_col)))
+    parsed = with_columns_once(lines, {"_schema": schema_text})
+    sch = F.col("_schema")
+    is_object = sch.isNotNull() & sch.startswith("OBJECT")
     status = (
         F.when(is_blank(F.col(line_col)), F.lit("blank"))
         .when(~is_object, F.lit("malformed"))
@@ -43,26 +51,23 @@ def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     checks = []
     for name in NUMBER_FIELDS:
-        t = _field_type(F.col("_v"), name)
-        ok = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-        checks.append(t.isNotNull() & ~ok)
+        t = _field_type(sch, name)
+        checks.append(t.isNotNull() & ~(t.isin(*INTEGER_TYPES) | t.isin("DECIMAL", "DOUBLE", "FLOAT")))
     for name in INTEGER_FIELDS:
-        t = _field_type(F.col("_v"), name)
+        t = _field_type(sch, name)
         checks.append(t.isNotNull() & ~t.isin(*INTEGER_TYPES))
     for name in TEXT_FIELDS:
-        t = _field_type(F.col("_v"), name)
+        t = _field_type(sch, name)
         checks.append(t.isNotNull() & (t != F.lit("STRING")))
     bad = checks[0]
     for c in checks[1:]:
         bad = bad | c
-    def has_key(name: str) -> Column:
-        return F.variant_get(F.col("_v"), f"$.{name}", "variant").isNotNull()
-
     record = status == "record"
+    six = _field_type(sch, "distance_to_paris_km").isNull() & _field_type(sch, "orbit_phase").isNull()
     return parsed.select(
         *lines.columns,
         status.alias("line_status"),
-        (record & ~has_key("distance_to_paris_km") & ~has_key("orbit_phase")).alias("six_field"),
+        (record & six).alias("six_field"),
         (record & bad).alias("bad_values"),
     )
 

@@ -341,8 +341,12 @@ def collected_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fix_collection(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
-    """Collector as a batch job: the fixes are landed as JSON, then returned with their keys."""
-    rows = collected_fixes(spark, folder)
+    """Collector as a batch job: the fixes are landed as JSON, then returned with their keys.
+
+    The rows are checkpointed to the shared checkpoint folder first, so
+    landing them and returning them reads one computed copy.
+    """
+    rows = collected_fixes(spark, folder).checkpoint(eager=True)
     land_fixes(rows, landing or scratch_dir(spark, "collected-fixes"))
     return rows
 

@@ -4,9 +4,9 @@ A position body looks like
 ``{"message": "success", "timestamp": T, "iss_position": {"latitude": L, "longitude": G}}``
 with numbers bare or quoted, keys in any order and any white space.  Bodies
 that cannot be decoded are dropped, never raised: one bad body must not fail
-a large job.  Bodies are parsed into variants, which keep each field's JSON
-type; numbers are taken as they are and numeric strings are validated with a
-pattern and cast with ``try_cast``, all inside the JVM.
+a large job.  Leaves are read as text (a number keeps its digits, a string
+its content), validated with a pattern and cast with ``try_cast``, all
+inside the JVM.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackstream.functions.evaluation import with_columns_once
 from trackstream.functions.timefmt import utc_text
-from trackstream.schemas import CREW_BODY_SCHEMA
+from trackstream.schemas import CREW_BODY_SCHEMA, POSITION_BODY_SCHEMA
 
 # A JSON number, or a string holding only one, with optional exponent.
 NUMBER = r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -25,46 +26,19 @@ INTEGER = r"^-?\d+$"
 NOMINAL_ALTITUDE_KM = 408.0
 
 
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+def is_json_object(body: Column) -> Column:
+    """True when the text parses as one JSON object (never null)."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT"), F.lit(False))
 
 
-def _json_type(v: Column, path: str) -> Column:
-    """JSON type of the value at ``path``: null when absent, ``VOID`` for a JSON null."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+def _number(text: Column) -> Column:
+    """A number or numeric string, read as text, as a double; else null."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
-def _is_number_type(t: Column) -> Column:
-    return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-
-
-def _number(v: Column, path: str) -> Column:
-    """A JSON number, or a string holding only a decimal number, as a double; else null."""
-    t = _json_type(v, path)
-    text = F.try_variant_get(v, path, "string")
-    return (
-        F.when(_is_number_type(t), F.try_variant_get(v, path, "double"))
-        .when((t == "STRING") & text.rlike(NUMBER), text.try_cast("double"))
-    )
-
-
-def _integer(v: Column, path: str) -> Column:
-    """A JSON integer, or a string holding only one, as a bigint; else null."""
-    t = _json_type(v, path)
-    text = F.try_variant_get(v, path, "string")
-    return (
-        F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
-        .when((t == "STRING") & text.rlike(INTEGER), text.try_cast("bigint"))
-    )
-
-
-def parse_object(body: Column) -> Column:
-    """The body as a variant when it is exactly one JSON object, else null.
-
-    ``try_parse_json`` is strict: truncated text, trailing garbage, HTML and
-    plain text all give null.
-    """
-    v = F.try_parse_json(body)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+def _integer(text: Column) -> Column:
+    """An integer or integer string, read as text, as a bigint; else null."""
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
 def classify_position_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
@@ -76,21 +50,22 @@ def classify_position_payloads(payloads: DataFrame, body_col: str = "body") -> D
     (absent included), ``bad_fields`` when a required field is missing,
     null, non-numeric or (for the timestamp) not integral, else
     ``accepted``.  The decoded columns are filled for every object body,
-    whatever its message.
+    whatever its message.  Each body is parsed twice in all, once to test
+    that it is an object and once into the fields, however the result is
+    filtered later.
     """
-    parsed = payloads.withColumn("_v", parse_object(F.col(body_col)))
-    v = F.col("_v")
-    message = F.when(_json_type(v, "$.message") != "VOID", F.try_variant_get(v, "$.message", "string"))
-    ts = _integer(v, "$.timestamp")
-    lat = _number(v, "$.iss_position.latitude")
-    lon = _number(v, "$.iss_position.longitude")
+    parsed = with_columns_once(
+        payloads,
+        {"_object": is_json_object(F.col(body_col)), "_rec": F.from_json(F.col(body_col), POSITION_BODY_SCHEMA)},
+    )
+    rec = F.col("_rec")
     decoded = parsed.select(
         *payloads.columns,
-        v.isNotNull().alias("_object"),
-        message.alias("message"),
-        ts.alias("timestamp"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
+        "_object",
+        F.when(F.col("_object"), rec["message"]).alias("message"),
+        F.when(F.col("_object"), _integer(rec["timestamp"])).alias("timestamp"),
+        F.when(F.col("_object"), _number(rec["iss_position"]["latitude"])).alias("latitude"),
+        F.when(F.col("_object"), _number(rec["iss_position"]["longitude"])).alias("longitude"),
     )
     status = (
         F.when(~F.col("_object"), F.lit("not_json"))
@@ -144,22 +119,19 @@ def decode_crew(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     A body is accepted when it is one JSON object with message exactly
     ``success``, ``number`` an integer (bare or quoted) and ``people`` a JSON
     array.  ``number`` is kept as reported, even when it differs from the
-    list length; each element of ``people`` stays JSON text, in order.
+    list length; each element of ``people`` stays JSON text, in order and
+    with its keys in their order.
     """
-    parsed = payloads.withColumn("_v", parse_object(F.col(body_col)))
-    v = F.col("_v")
-    number = _integer(v, "$.number")
-    # Elements are re-read from the body text so that each keeps its key order.
-    people = F.from_json(F.col(body_col), CREW_BODY_SCHEMA)["people"]
-    ok = (
-        v.isNotNull()
-        & (F.try_variant_get(v, "$.message", "string") == F.lit("success"))
-        & number.isNotNull()
-        & _json_type(v, "$.people").startswith("ARRAY")
+    parsed = with_columns_once(
+        payloads,
+        {"_object": is_json_object(F.col(body_col)), "_rec": F.from_json(F.col(body_col), CREW_BODY_SCHEMA)},
     )
+    rec = F.col("_rec")
+    number = _integer(rec["number"])
+    ok = F.col("_object") & (rec["message"] == F.lit("success")) & number.isNotNull() & rec["people"].isNotNull()
     return parsed.where(ok).select(
         "poll_id",
         utc_text(F.col("received_at")).alias("fetch_time"),
         number.alias("number"),
-        people.alias("people"),
+        rec["people"].alias("people"),
     )
