@@ -65,11 +65,34 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def diff(spark_result, duck_result, digits: int | None = None, show: int = 5) -> str:
-    """Empty string when both results hold the same rows; else a short report."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else str(v)) for v in row)
+
+
+def diff(spark_result, duck_result, digits: int | None = None, show: int = 5, rel: float | None = None) -> str:
+    """Empty string when both results hold the same rows; else a short report.
+
+    ``digits`` rounds doubles before comparing; ``rel`` instead matches rows
+    in sorted order and compares doubles with that relative tolerance.
+    """
     (scols, srows), (dcols, drows) = spark_result, duck_result
     if scols != dcols:
         return f"columns differ: {scols} vs {dcols}"
+    if rel is not None:
+        a = sorted((tuple(_norm(v, None) for v in r) for r in srows), key=_sort_key)
+        b = sorted((tuple(_norm(v, None) for v in r) for r in drows), key=_sort_key)
+        if len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)):
+            return ""
+        bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)][:show]
+        return f"{len(a)} vs {len(b)} rows; first differences: {bad}"
     a, b = normalise(srows, digits), normalise(drows, digits)
     if a == b:
         return ""

@@ -8,7 +8,7 @@ from trackstream.plans import reference_sql as R
 
 # Plan and reference SQL of each query; distances summed or compared
 # unrounded may differ in the last bits between the JVM's and C's sin/cos,
-# so those compare to 9 decimals.
+# so those compare with a relative tolerance of 1e-12.
 CASES = {
     "schema_enforced_read": (batch.schema_enforced_read, R.SCHEMA_ENFORCED_READ_SQL, None),
     "event_time": (batch.event_time, R.EVENT_TIME_SQL, None),
@@ -70,5 +70,6 @@ CASES = {
 def test_plan_matches_reference_sql(spark, scale, name):
     plan, sql, digits = CASES[name]
     folder = compare.data_dir(scale)
-    report = compare.diff(compare.spark_rows(plan(spark, folder)), compare.duckdb_rows(folder, sql), digits=digits)
+    rel = 1e-12 if digits else None
+    report = compare.diff(compare.spark_rows(plan(spark, folder)), compare.duckdb_rows(folder, sql), rel=rel)
     assert report == "", report
