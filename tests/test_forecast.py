@@ -41,3 +41,24 @@ def test_held_out_fix_is_predicted_better_than_standing_still(spark):
                        F.count("*").alias("k")).first()
     assert stats.k >= 5
     assert stats.m < 0.25 * stats.n
+
+
+def test_backtest_scores_every_fix_with_two_located_predecessors(spark):
+    from trackstream.operators.forecast import forecast_backtest
+
+    # Constant motion along the equator, then one fix off course, and a gap in the coordinates.
+    rows = [(1, s, 10 * s, 0.0, 0.5 * s) for s in range(1, 11)] + [(1, 11, 110, 1.0, 5.5), (1, 12, 120, None, 6.0)]
+    r = forecast_backtest(positions_df(spark, rows)).first()
+    assert r.scored == 9
+    assert r.median_error_km < 1e-6
+    assert r.median_baseline_km > 50
+
+
+def test_backtest_beats_standing_still_on_real_tracks(spark):
+    from trackstream.operators.forecast import forecast_backtest
+
+    pos = read_table(spark, compare.data_dir("sf0.01"), "track_positions")
+    rows = forecast_backtest(pos).collect()
+    assert len(rows) > 10
+    better = sum(r.median_error_km < r.median_baseline_km for r in rows)
+    assert better >= 0.9 * len(rows)

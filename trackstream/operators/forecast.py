@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstream.functions.geo import DEG_TO_RAD, EARTH_RADIUS_KM, haversine_km, radians
-from trackstream.operators.sequence import DEFAULT_BLOCK_ROWS
+from trackstream.operators.sequence import DEFAULT_BLOCK_ROWS, distinct_in_blocks, with_sequence_context
 from trackstream.operators.track import previous_fix
 
 
@@ -39,6 +39,13 @@ def final_bearing(lat1, lon1, lat2, lon2):
     return back + F.lit(math.pi)
 
 
+def predict(prev_lat, prev_lon, lat, lon, dt, horizon, radius_km: float = EARTH_RADIUS_KM):
+    """Position ``horizon`` seconds after (lat, lon), continuing the step from (prev_lat, prev_lon) taken in ``dt``."""
+    dist = haversine_km(prev_lat, prev_lon, lat, lon, radius_km)
+    angle = dist / F.lit(radius_km) * horizon / dt
+    return destination(lat, lon, final_bearing(prev_lat, prev_lon, lat, lon), angle)
+
+
 def forecast_next_position(
     positions: DataFrame,
     horizon_s: int | None = None,
@@ -66,9 +73,8 @@ def forecast_next_position(
     ).select("track_id", "_s.*")
     horizon = F.col("dt") if horizon_s is None else F.lit(int(horizon_s)).cast("long")
     dist = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude", radius_km)
-    angle = dist / F.lit(radius_km) * horizon / F.col("dt")
-    bearing = final_bearing("prev_latitude", "prev_longitude", "latitude", "longitude")
-    lat2, lon2 = destination(F.col("latitude"), F.col("longitude"), bearing, angle)
+    lat2, lon2 = predict(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"),
+                         F.col("dt"), horizon, radius_km)
     return last.select(
         "track_id",
         F.col("seq").alias("last_seq"),
@@ -79,3 +85,45 @@ def forecast_next_position(
         lon2.alias("predicted_longitude"),
         (dist / F.col("dt")).alias("speed_km_s"),
     )
+
+
+def forecast_backtest(
+    positions: DataFrame,
+    radius_km: float = EARTH_RADIUS_KM,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Held-out accuracy of the forecast on each track's own history.
+
+    Every fix whose two predecessors are located, with positive time steps,
+    is predicted from those two alone and compared with where it was.  The
+    baseline is standing still at the previous fix.  Output: ``track_id,
+    scored, mean_error_km, median_error_km, median_baseline_km``.
+    """
+    blocked = distinct_in_blocks(positions.select("track_id", "seq", "timestamp", "latitude", "longitude"),
+                                 block_rows)
+    first = with_sequence_context(blocked, ["timestamp", "latitude", "longitude"])
+    first = first.withColumns(
+        {"p_ts": F.col("_prev.timestamp"), "p_lat": F.col("_prev.latitude"), "p_lon": F.col("_prev.longitude")}
+    ).drop("_prev")
+    second = with_sequence_context(first, ["p_ts", "p_lat", "p_lon"])
+    scored = second.where(
+        (F.col("timestamp") > F.col("p_ts"))
+        & (F.col("p_ts") > F.col("_prev.p_ts"))
+        & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()
+        & F.col("_prev.p_lat").isNotNull() & F.col("_prev.p_lon").isNotNull()
+    )
+    lat2, lon2 = predict(F.col("_prev.p_lat"), F.col("_prev.p_lon"), F.col("p_lat"), F.col("p_lon"),
+                         F.col("p_ts") - F.col("_prev.p_ts"), F.col("timestamp") - F.col("p_ts"), radius_km)
+    errors = scored.select(
+        "track_id",
+        haversine_km(lat2, lon2, F.col("latitude"), F.col("longitude"), radius_km).alias("_err"),
+        haversine_km("p_lat", "p_lon", "latitude", "longitude", radius_km).alias("_base"),
+    )
+    return errors.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg("_err").alias("mean_error_km"),
+        F.percentile_approx("_err", 0.5, accuracy).alias("median_error_km"),
+        F.percentile_approx("_base", 0.5, accuracy).alias("median_baseline_km"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trackstream.functions.geo import PARIS
 from trackstream.functions.timefmt import utc_date
 from trackstream.operators import approximate, crew, fleet, landmarks, proximity, reports, validation
+from trackstream.operators.forecast import forecast_backtest as score_forecast
 from trackstream.operators.forecast import forecast_next_position
 from trackstream.operators.processed import monitor_view, process_fixes, round_measures, with_event_time
 from trackstream.operators.statistics import window_counts, window_statistics
@@ -207,6 +208,11 @@ def position_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_next_position(positions(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per track: how far the forecast of each fix from its two predecessors missed, against standing still."""
+    return score_forecast(positions(spark, folder))
+
+
 # ------------------------------------------------- per-track reports
 
 def track_summary(spark: SparkSession, folder: str) -> DataFrame:
