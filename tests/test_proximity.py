@@ -81,3 +81,19 @@ def test_pair_distances_are_symmetric_with_zero_diagonal(spark):
         assert v == pytest.approx(d[(b, a)], abs=1e-9)
         assert (v == 0.0) == (a == b)
     assert d[(2, 3)] == pytest.approx(2.2239, abs=1e-4)
+
+
+def test_grid_nearest_landmark_equals_the_literal_comparison(spark):
+    from trackstream.operators.landmarks import nearest_landmark_by_grid
+
+    rnd = random.Random(11)
+    marks = [(i, f"m{i}", round(rnd.uniform(-89.9, 89.9), 4), round(rnd.uniform(-180, 179.99), 4)) for i in range(300)]
+    marks += [(1000, "pole", 90.0, 0.0), (1001, "dateline", 0.0, 179.9999), (1002, "twin", marks[0][2], marks[0][3])]
+    lm = spark.createDataFrame(marks, "landmark_id long, name string, latitude double, longitude double")
+    fixes = [(1, s, s, round(rnd.uniform(-90, 90), 4), round(rnd.uniform(-180, 180), 4)) for s in range(400)]
+    fixes += [(2, 1, 0, marks[0][2], marks[0][3]), (2, 2, 1, 89.99, 120.0), (2, 3, 2, None, 5.0)]
+    df = positions_df(spark, fixes)
+    by_literal = sorted(map(tuple, nearest_landmark(df, lm).collect()), key=str)
+    by_grid = sorted(map(tuple, nearest_landmark_by_grid(df, lm, landmarks_per_cell=0.5).collect()), key=str)
+    assert by_grid == by_literal
+    assert dict(((r[0], r[1]), r[2]) for r in by_grid)[(2, 1)] == 0

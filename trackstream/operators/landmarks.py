@@ -3,16 +3,20 @@
 The landmark table is a small, fixed dimension.  Its rows are checked
 against a bound and turned into one array literal, so every fix is compared
 with every landmark inside one projection: no join, no shuffle, and the
-landmarks' radians are folded into constants.  A table above the bound is
-refused rather than broadcast blindly.
+landmarks' radians are folded into constants.  The nearest landmark of a
+table above the bound is found with an exact grid join instead; the other
+queries refuse such a table rather than broadcast it blindly.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackstream.functions.geo import EARTH_RADIUS_KM, haversine_km
+from trackstream.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from trackstream.operators.proximity import NEIGHBOUR_OFFSETS
 
 MAX_LANDMARKS = 4096
 
@@ -53,16 +57,21 @@ def nearest_landmark(
     fixes: DataFrame,
     landmarks: DataFrame,
     radius_km: float = EARTH_RADIUS_KM,
+    max_literal: int = MAX_LANDMARKS,
 ) -> DataFrame:
     """Nearest landmark of every distinct fix: ``track_id, seq, landmark_id, distance_km``.
 
     The smallest unrounded distance wins and ties go to the smaller
     ``landmark_id`` (the minimum of ``(distance, id)`` pairs); the distance is
     then rounded half to even to 2 decimals.  Both are null for a fix
-    without coordinates.
+    without coordinates.  A landmark table of up to ``max_literal`` rows is
+    compared in one projection; a larger one goes through
+    :func:`nearest_landmark_by_grid`.
     """
-    marks = landmark_array(landmarks)
     distinct = fixes.select("track_id", "seq", "latitude", "longitude").dropDuplicates(["track_id", "seq"])
+    if landmarks.limit(max_literal + 1).count() > max_literal:
+        return nearest_landmark_by_grid(distinct, landmarks, radius_km)
+    marks = landmark_array(landmarks, max_literal)
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     best = F.array_min(_distances(F.col("latitude"), F.col("longitude"), marks, radius_km))
     out = distinct.withColumn("_best", F.when(located, best))
@@ -116,3 +125,72 @@ def landmark_pair_distances(landmarks: DataFrame, radius_km: float = EARTH_RADIU
             "distance_km"
         ),
     )
+
+
+def _cells(df: DataFrame, lat: str, lon: str, edge: float) -> DataFrame:
+    x, y, z = unit_vector(F.col(lat), F.col(lon))
+    return df.withColumns(
+        {
+            "_cx": F.floor(x / F.lit(edge)).cast("long"),
+            "_cy": F.floor(y / F.lit(edge)).cast("long"),
+            "_cz": F.floor(z / F.lit(edge)).cast("long"),
+        }
+    )
+
+
+def nearest_landmark_by_grid(
+    fixes: DataFrame,
+    landmarks: DataFrame,
+    radius_km: float = EARTH_RADIUS_KM,
+    landmarks_per_cell: float = 4.0,
+) -> DataFrame:
+    """Exact nearest landmark for a landmark table of any size, by a grid on the unit sphere.
+
+    At each level the sphere is cut into cubes of edge ``c``; a fix is
+    compared with the landmarks of its 27 neighbouring cubes, which hold
+    every landmark within chord ``c`` of it.  When the best candidate lies
+    within that chord it is the true nearest (ties included) and the fix is
+    done; the others move to a level with cubes twice as large.  An edge of
+    2 covers the whole sphere, so every located fix is resolved.  Each level
+    is an equi-join on the cube, and the fixes still open are checkpointed
+    so the plan does not grow from level to level.
+    """
+    n = max(1, landmarks.count())
+    edge = min(2.0, math.sqrt(4.0 * math.pi * landmarks_per_cell / n))
+    offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in NEIGHBOUR_OFFSETS])
+    located = fixes.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pending = located.select("track_id", "seq", "latitude", "longitude")
+    done = []
+    while True:
+        marks = _cells(landmarks.select("landmark_id", F.col("latitude").alias("l_lat"),
+                                        F.col("longitude").alias("l_lon")), "l_lat", "l_lon", edge)
+        marks = marks.select("landmark_id", "l_lat", "l_lon", F.explode(offsets).alias("_o"), "_cx", "_cy", "_cz").select(
+            "landmark_id", "l_lat", "l_lon",
+            (F.col("_cx") + F.col("_o")[0]).alias("_cx"),
+            (F.col("_cy") + F.col("_o")[1]).alias("_cy"),
+            (F.col("_cz") + F.col("_o")[2]).alias("_cz"),
+        )
+        cand = _cells(pending, "latitude", "longitude", edge).join(marks, ["_cx", "_cy", "_cz"])
+        dist = haversine_km("latitude", "longitude", "l_lat", "l_lon", radius_km)
+        best = cand.groupBy("track_id", "seq").agg(
+            F.min(F.struct(dist.alias("distance_km"), F.col("landmark_id"))).alias("_best")
+        )
+        reach_km = 2.0 * radius_km * math.asin(min(1.0, edge / 2.0))
+        if edge >= 2.0:
+            done.append(best)
+            break
+        resolved = best.where(F.col("_best.distance_km") <= F.lit(reach_km * (1.0 - 1e-9))).checkpoint(eager=True)
+        done.append(resolved)
+        pending = pending.join(resolved.select("track_id", "seq"), ["track_id", "seq"], "left_anti").checkpoint(
+            eager=True
+        )
+        edge = min(2.0, edge * 2.0)
+    found = done[0]
+    for part in done[1:]:
+        found = found.unionByName(part)
+    return fixes.select("track_id", "seq").join(found, ["track_id", "seq"], "left").select(
+        "track_id",
+        "seq",
+        F.col("_best.landmark_id").alias("landmark_id"),
+        F.bround(F.col("_best.distance_km"), 2).alias("distance_km"),
+    )
