@@ -32,10 +32,12 @@ def close_approaches(fixes: DataFrame, limit_km: float = 50.0, radius_km: float
         .select("track_id", "seq", "timestamp", "latitude", "longitude")
         .dropDuplicates(["track_id", "seq"])
     )
+    # Two or more tracks report in a second exactly when its smallest and
+    # largest track differ: one partial aggregate, no distinct count.
     shared = (
         located.groupBy("timestamp")
-        .agg(F.countDistinct("track_id").alias("_tracks"))
-        .where(F.col("_tracks") >= 2)
+        .agg(F.min("track_id").alias("_lo"), F.max("track_id").alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi"))
         .select("timestamp")
     )
     candidates = located.join(shared, "timestamp", "left_semi")
