@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trackstream.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from trackstream.operators.proximity import NEIGHBOUR_OFFSETS
+from trackstream.session import ensure_checkpoint_dir
 
 MAX_LANDMARKS = 4096
 
@@ -155,6 +156,7 @@ def nearest_landmark_by_grid(
     is an equi-join on the cube, and the fixes still open are checkpointed
     so the plan does not grow from level to level.
     """
+    ensure_checkpoint_dir(fixes.sparkSession)
     n = max(1, landmarks.count())
     edge = min(2.0, math.sqrt(4.0 * math.pi * landmarks_per_cell / n))
     offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in NEIGHBOUR_OFFSETS])

@@ -19,7 +19,7 @@ from trackstream.operators.processed import monitor_view, process_fixes, round_m
 from trackstream.operators.statistics import window_counts, window_statistics
 from trackstream.operators.track import enrich_track, number_fixes, previous_fix
 from trackstream.schemas import RAW_FIX_SCHEMA
-from trackstream.session import scratch_dir
+from trackstream.session import ensure_checkpoint_dir, scratch_dir
 from trackstream.sinks.files import export_processed_fixes, land_fixes
 from trackstream.sources.fix_records import parse_fix_lines, read_fix_files
 from trackstream.sources.payloads import decode_crew, decode_positions, keep_success, stamp_ingest
@@ -352,6 +352,7 @@ def fix_collection(spark: SparkSession, folder: str, landing: str | None = None)
     The rows are checkpointed to the shared checkpoint folder first, so
     landing them and returning them reads one computed copy.
     """
+    ensure_checkpoint_dir(spark)
     rows = collected_fixes(spark, folder).checkpoint(eager=True)
     land_fixes(rows, landing or scratch_dir(spark, "collected-fixes"))
     return rows
