@@ -4,9 +4,11 @@ Pairing every two fixes of one second would emit all pairs of a busy second.
 Instead each fix gets a cell of a 3-D grid over the unit sphere whose edge
 is the chord of the distance limit: two fixes within the limit differ by at
 most one cell along each axis.  One side of the self-join keeps its own cell,
-the other is copied to its 27 neighbour cells, and the equi-join on
+the other is copied to its own cell and the 13 neighbours that lie "ahead"
+of it (first non-zero offset positive); any two neighbouring cells then meet
+exactly once, in one orientation or the other, and the equi-join on
 ``(timestamp, cell)`` pairs only fixes of nearby cells.  Every pair within
-the limit is found exactly once; no candidate is capped.
+the limit is found; no candidate is capped.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from trackstream.functions.geo import EARTH_RADIUS_KM, chord_for_distance, haversine_km, unit_vector
 
 NEIGHBOUR_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+# The own cell and the 13 offsets whose first non-zero component is positive.
+FORWARD_OFFSETS = [o for o in NEIGHBOUR_OFFSETS if o == (0, 0, 0) or next(c for c in o if c != 0) > 0]
 
 
 def close_approaches(fixes: DataFrame, limit_km: float = 50.0, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
@@ -55,7 +59,7 @@ def close_approaches(fixes: DataFrame, limit_km: float = 50.0, radius_km: float
         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"),
         "_cx", "_cy", "_cz",
     )
-    offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in NEIGHBOUR_OFFSETS])
+    offsets = F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in FORWARD_OFFSETS])
     b = cells.select(
         F.col("track_id").alias("track_b"), "timestamp",
         F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
@@ -66,11 +70,22 @@ def close_approaches(fixes: DataFrame, limit_km: float = 50.0, radius_km: float
         (F.col("_cy") + F.col("_o")[1]).alias("_cy"),
         (F.col("_cz") + F.col("_o")[2]).alias("_cz"),
     )
-    pairs = a.join(b, ["timestamp", "_cx", "_cy", "_cz"]).where(F.col("track_a") < F.col("track_b"))
-    dist = haversine_km("lat_a", "lon_a", "lat_b", "lon_b", radius_km)
-    near = pairs.select("track_a", "track_b", "timestamp", dist.alias("_d")).where(
-        F.col("_d") <= F.lit(float(limit_km))
+    pairs = a.join(b, ["timestamp", "_cx", "_cy", "_cz"]).where(F.col("track_a") != F.col("track_b"))
+    # Measure from the smaller track to the larger one, whichever side found the pair.
+    first = F.col("track_a") < F.col("track_b")
+    dist = haversine_km(
+        F.when(first, F.col("lat_a")).otherwise(F.col("lat_b")),
+        F.when(first, F.col("lon_a")).otherwise(F.col("lon_b")),
+        F.when(first, F.col("lat_b")).otherwise(F.col("lat_a")),
+        F.when(first, F.col("lon_b")).otherwise(F.col("lon_a")),
+        radius_km,
     )
+    near = pairs.select(
+        F.least("track_a", "track_b").alias("track_a"),
+        F.greatest("track_a", "track_b").alias("track_b"),
+        "timestamp",
+        dist.alias("_d"),
+    ).where(F.col("_d") <= F.lit(float(limit_km)))
     return near.groupBy("track_a", "track_b", "timestamp").agg(
         F.bround(F.min("_d"), 2).alias("min_distance_km")
     )
