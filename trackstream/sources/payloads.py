@@ -27,8 +27,12 @@ NOMINAL_ALTITUDE_KM = 408.0
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as one JSON object (never null)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT"), F.lit(False))
+    """True when the text parses as a JSON object (never null).
+
+    ``json_object_keys`` reads only the top level and is null for anything
+    that is not an object: arrays, scalars, truncated or non-JSON text.
+    """
+    return F.json_object_keys(body).isNotNull()
 
 
 def _number(text: Column) -> Column:
