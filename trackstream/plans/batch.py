@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackstream.functions.geo import PARIS
+from trackstream.functions import labels
+from trackstream.functions.geo import PARIS, landmark_distance_km
 from trackstream.functions.timefmt import utc_date
 from trackstream.operators import approximate, crew, fleet, landmarks, proximity, reports, validation
 from trackstream.operators.forecast import forecast_backtest as score_forecast
@@ -74,10 +75,8 @@ def hemisphere_ew(spark: SparkSession, folder: str) -> DataFrame:
 
 def processed_lines_raw_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines with their hemisphere labels and unrounded coordinates."""
-    from trackstream.functions.labels import hemisphere_ew as ew, hemisphere_ns as ns
-
     return parsed_lines(spark, folder).withColumns(
-        {"hemisphere_ns": ns("latitude"), "hemisphere_ew": ew("longitude")}
+        {"hemisphere_ns": labels.hemisphere_ns("latitude"), "hemisphere_ew": labels.hemisphere_ew("longitude")}
     )
 
 
@@ -179,8 +178,7 @@ def fix_number(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landmark_distance(spark: SparkSession, folder: str, landmark: tuple[float, float] = PARIS) -> DataFrame:
-    from trackstream.functions.geo import landmark_distance_km
-
+    """Distance of every distinct fix to one landmark, Paris by default."""
     fixes = positions(spark, folder).select("track_id", "seq", "latitude", "longitude").dropDuplicates(
         ["track_id", "seq"]
     )
