@@ -59,3 +59,20 @@ def test_stream_statistics_equal_batch_on_closed_windows(spark, tmp_dir, data_ro
     s = {tuple(r) for r in stream.collect()}
     b = {tuple(r) for r in closed.collect()}
     assert s == b and len(b) > 0
+
+
+def test_dirty_values_never_fail_a_job(spark):
+    # Records made up for the test: NaN, a huge speed and timestamps beyond any calendar.
+    lines = [
+        '{"latitude": NaN, "longitude": 1.0, "timestamp": 60, "velocity_km_s": 1e300}',
+        '{"latitude": 1.0, "longitude": 2.0, "timestamp": 99999999999999999, "velocity_km_s": 7.0}',
+        '{"latitude": 1.0, "longitude": 2.0, "timestamp": -99999999999999999, "velocity_km_s": 7.0}',
+        '{"latitude": 3.0, "longitude": 4.0, "timestamp": 61, "velocity_km_s": 5.0}',
+    ]
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    processed = process_fixes(parse_fix_lines(df))
+    assert processed.where(F.col("event_time").isNull()).count() == 2
+    stats = window_statistics(processed).collect()
+    assert len(stats) == 1
+    s = stats[0]
+    assert s.data_points == 2 and s.avg_latitude == 3.0 and s.avg_velocity == 5.0

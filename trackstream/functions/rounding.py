@@ -27,8 +27,12 @@ def round_half_even(c, decimals: int = 4) -> Column:
 
 
 def scaled_units(c) -> Column:
-    """A 4-decimal double as a whole number of 1e-4 units (null stays null)."""
-    return F.round(_col(c) * F.lit(float(SCALE))).cast("long")
+    """A 4-decimal double as a whole number of 1e-4 units.
+
+    Null, NaN and values too large for a long give null, so one bad value
+    is left out of a mean instead of failing the job.
+    """
+    return F.round(_col(c) * F.lit(float(SCALE))).try_cast("long")
 
 
 def _div_half_away(num: Column, den: Column) -> Column:

@@ -20,3 +20,13 @@ def utc_text(ts: Column, fmt: str = FETCH_TIME_FORMAT) -> Column:
 
 def utc_date(ts: Column) -> Column:
     return F.to_date(_utc_wall(ts))
+
+
+# Whole seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the range of a timestamp.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
+def epoch_seconds_to_instant(seconds: Column) -> Column:
+    """The instant ``seconds`` after 1970-01-01 UTC; null when null or out of range."""
+    return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackstream.functions.timefmt import epoch_seconds_to_instant
+
 # Relative rank error of percentile_approx is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
@@ -19,7 +21,7 @@ DISTINCT_RSD = 0.01
 def speed_quantiles(enriched: DataFrame, size: str = "1 minute", accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and approximate median and 95th percentile of ground speed per window."""
     speeds = enriched.where(F.col("velocity_km_s").isNotNull()).withColumn(
-        "event_time", F.timestamp_seconds("timestamp")
+        "event_time", epoch_seconds_to_instant(F.col("timestamp"))
     )
     agg = speeds.groupBy(F.window("event_time", size).alias("window")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -36,7 +38,7 @@ def speed_quantiles(enriched: DataFrame, size: str = "1 minute", accuracy: int =
 
 def distinct_tracks(positions: DataFrame, size: str = "1 hour", rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact rows and approximate distinct tracks per event-time window."""
-    agg = positions.groupBy(F.window(F.timestamp_seconds("timestamp"), size).alias("window")).agg(
+    agg = positions.groupBy(F.window(epoch_seconds_to_instant(F.col("timestamp")), size).alias("window")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("track_id", rsd).alias("tracks"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstream.functions.rounding import exact_mean, scaled_units
-from trackstream.functions.timefmt import utc_date
+from trackstream.functions.timefmt import epoch_seconds_to_instant, utc_date
 
 
 def _with_kind(per_track: DataFrame, runs: DataFrame) -> DataFrame:
@@ -22,18 +22,18 @@ def kind_window_statistics(enriched: DataFrame, runs: DataFrame, size: str = "1
     groups, obtained by aggregating per track first; that first aggregate
     also carries the speed sums, so the raw fixes are read once.
     """
-    fixes = enriched.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    fixes = enriched.withColumn("event_time", epoch_seconds_to_instant(F.col("timestamp")))
     k = scaled_units(F.col("velocity_km_s"))
     per_track = fixes.groupBy(F.window("event_time", size).alias("window"), "track_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(k).alias("_s"),
+        F.try_sum(k).alias("_s"),
         F.count(k).alias("_c"),
         F.max("velocity_km_s").alias("_m"),
     )
     agg = _with_kind(per_track, runs).groupBy("object_kind", "window").agg(
         F.sum("_n").alias("data_points"),
         F.count(F.lit(1)).alias("tracks"),
-        F.sum("_s").alias("_s"),
+        F.try_sum("_s").alias("_s"),
         F.sum("_c").alias("_c"),
         F.max("_m").alias("max_velocity"),
     )
@@ -52,13 +52,13 @@ def speed_by_kind(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     """Tracks, fixes, exact mean and largest ground speed per object kind."""
     k = scaled_units(F.col("velocity_km_s"))
     per_track = enriched.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(k).alias("_s"), F.count(k).alias("_c"),
+        F.count(F.lit(1)).alias("_n"), F.try_sum(k).alias("_s"), F.count(k).alias("_c"),
         F.max("velocity_km_s").alias("_m"),
     )
     agg = _with_kind(per_track, runs).groupBy("object_kind").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.sum("_n").cast("long").alias("fixes"),
-        F.sum("_s").alias("_s"),
+        F.try_sum("_s").alias("_s"),
         F.sum("_c").alias("_c"),
         F.max("_m").alias("max_velocity"),
     )
@@ -67,7 +67,7 @@ def speed_by_kind(enriched: DataFrame, runs: DataFrame) -> DataFrame:
 
 def daily_activity(enriched: DataFrame) -> DataFrame:
     """Per UTC day of event time: active tracks, fixes and fixes per orbit phase."""
-    day = utc_date(F.timestamp_seconds("timestamp"))
+    day = utc_date(epoch_seconds_to_instant(F.col("timestamp")))
     per_track = enriched.groupBy(day.alias("day"), "track_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("orbit_phase") == "ASCENDING", 1)).alias("_a"),

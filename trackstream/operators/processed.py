@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstream.functions.labels import hemisphere_ew, hemisphere_ns
+from trackstream.functions.timefmt import epoch_seconds_to_instant
 from trackstream.schemas import MONITOR_COLUMNS
 
 
 def with_event_time(fixes: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     """``event_time`` = the instant ``timestamp`` seconds after the epoch (null stays null)."""
-    return fixes.withColumn("event_time", F.timestamp_seconds(F.col(ts_col)))
+    return fixes.withColumn("event_time", epoch_seconds_to_instant(F.col(ts_col)))
 
 
 def process_fixes(raw: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def process_fixes(raw: DataFrame) -> DataFrame:
             "latitude": F.round(F.col("latitude"), 4),
             "longitude": F.round(F.col("longitude"), 4),
             "velocity_km_s": F.round(F.col("velocity_km_s"), 4),
-            "event_time": F.timestamp_seconds(F.col("timestamp")),
+            "event_time": epoch_seconds_to_instant(F.col("timestamp")),
             "hemisphere_ns": hemisphere_ns("latitude"),
             "hemisphere_ew": hemisphere_ew("longitude"),
         }

@@ -119,7 +119,7 @@ def track_gaps(positions: DataFrame, runs: DataFrame, factor: float = 3.0,
 
 def receipt_latency(positions: DataFrame) -> DataFrame:
     """Fixes, mean and largest seconds from event time to receipt, per track (microsecond precision)."""
-    latency_us = F.unix_micros(F.col("received_at")) - F.col("timestamp") * F.lit(1_000_000)
+    latency_us = F.try_subtract(F.unix_micros(F.col("received_at")), F.try_multiply(F.col("timestamp"), F.lit(1_000_000)))
     return (
         positions.select("track_id", "seq", "timestamp", "received_at")
         .dropDuplicates(["track_id", "seq"])

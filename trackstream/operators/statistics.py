@@ -19,7 +19,7 @@ from trackstream.schemas import STATISTICS_COLUMNS
 
 def _units_aggs(col: str, prefix: str, squares: bool = False) -> list:
     k = scaled_units(F.col(col))
-    aggs = [F.sum(k).alias(f"_{prefix}_s"), F.count(k).alias(f"_{prefix}_n")]
+    aggs = [F.try_sum(k).alias(f"_{prefix}_s"), F.count(k).alias(f"_{prefix}_n")]
     if squares:
         kd = k.cast("decimal(38,0)")
         aggs.append(F.sum(kd * kd).alias(f"_{prefix}_q"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 from trackstream.functions import labels
 from trackstream.functions.geo import PARIS, landmark_distance_km
-from trackstream.functions.timefmt import utc_date
+from trackstream.functions.timefmt import epoch_seconds_to_instant, utc_date
 from trackstream.operators import approximate, crew, fleet, landmarks, proximity, reports, validation
 from trackstream.operators.forecast import forecast_backtest as score_forecast
 from trackstream.operators.forecast import forecast_next_position
@@ -271,12 +272,12 @@ def landed_file_delay(spark: SparkSession, folder: str) -> DataFrame:
         F.count("timestamp").alias("records"), F.max("timestamp").alias("_max_ts")
     )
     out = per_file.join(records, "file_name", "left")
-    delay = (F.unix_micros("landed_at") - F.col("_max_ts") * F.lit(1_000_000)) / F.lit(1e6)
+    delay = F.try_subtract(F.unix_micros("landed_at"), F.try_multiply(F.col("_max_ts"), F.lit(1_000_000))) / F.lit(1e6)
     return out.select(
         "file_name",
         "landed_at",
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.timestamp_seconds("_max_ts").alias("max_event_time"),
+        epoch_seconds_to_instant(F.col("_max_ts")).alias("max_event_time"),
         delay.alias("delay_s"),
     )
 
