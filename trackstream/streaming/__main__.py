@@ -1,7 +1,8 @@
 """Run the streaming job from the command line.
 
-    spark-submit --py-files trackstream.zip -m trackstream.streaming \\
-        --input /landing/raw --output /output [--checkpoints /chk] [--no-console] [--once]
+    python -m trackstream.streaming --input /landing/raw --output /output \\
+        [--checkpoints /chk] [--no-console] [--once]
+    spark-submit --py-files trackstream.zip trackstream/streaming/__main__.py --input ... --output ...
 
 Without ``--once`` the three queries keep running and take each new file as
 it lands; with it, every file present is processed and the job stops.
