@@ -76,3 +76,18 @@ def test_crew_decoding_members_and_counts(spark):
     assert members == [(1, 1, "A", "Skiff"), (1, 2, " Bé ", "x"), (5, 1, None, None), (5, 2, None, "y")]
     checks = {r.poll_id: (r.number, r.listed, r.consistent) for r in crew_count_check(decoded).collect()}
     assert checks == {1: (2, 2, True), 2: (3, 0, False), 5: (1, 2, False)}
+
+
+def test_outcome_table_holds_every_poll_and_quarantines_rejects(spark, tmp_dir):
+    import glob
+
+    from trackstream.operators.validation import write_outcomes
+
+    statuses = payload_status(_payloads(spark)).select("track_id", "seq", "received_at", "body", "status")
+    write_outcomes(statuses, tmp_dir, "status", "body", "accepted")
+    back = spark.read.parquet(tmp_dir)
+    assert back.count() == len(BODIES)
+    assert back.where("status = 'accepted' AND body IS NOT NULL").count() == 0
+    assert back.where("status <> 'accepted' AND body IS NULL").count() == 0
+    assert sorted(p.split("=")[-1] for p in glob.glob(f"{tmp_dir}/status=*")) == [
+        "accepted", "bad_fields", "not_json", "not_success"]

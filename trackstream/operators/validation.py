@@ -105,3 +105,15 @@ def payload_report(statuses: DataFrame) -> DataFrame:
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Append rejected rows, with their status, to a Parquet quarantine table."""
     rejects.write.mode("append").parquet(path)
+
+
+def write_outcomes(outcomes: DataFrame, path: str, status_col: str, text_col: str, accepted: str) -> None:
+    """Write every classified row once, as Parquet partitioned by its status.
+
+    The original text is kept only where the status is not ``accepted``, so
+    the rejected partitions form the quarantine, while accepted rows stay
+    narrow.  Reports then aggregate this table instead of parsing the input
+    a second time.
+    """
+    kept = outcomes.withColumn(text_col, F.when(F.col(status_col) != F.lit(accepted), F.col(text_col)))
+    kept.write.mode("append").partitionBy(status_col).parquet(path)

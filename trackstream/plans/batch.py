@@ -310,19 +310,28 @@ def crew_count_check(spark: SparkSession, folder: str) -> DataFrame:
     return crew.crew_count_check(decode_crew_query(spark, folder))
 
 
-def payload_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Poll outcomes per track; rejected polls go to a Parquet quarantine table first."""
+def payload_validation(spark: SparkSession, folder: str, outcomes: str | None = None) -> DataFrame:
+    """Poll outcomes per track.
+
+    Every distinct poll is written once with its status to a Parquet table
+    partitioned by status; the rejected partitions, which keep the body, are
+    the quarantine.  The report is read back from that narrow table, so the
+    bodies, the costly part, are parsed once.
+    """
     statuses = validation.payload_status(read_table(spark, folder, "position_payloads"))
-    target = quarantine or scratch_dir(spark, "payload-quarantine")
-    validation.write_quarantine(
-        statuses.where(F.col("status") != "accepted").select("track_id", "seq", "received_at", "body", "status"),
-        target,
+    target = outcomes or scratch_dir(spark, "poll-outcomes")
+    validation.write_outcomes(
+        statuses.select("track_id", "seq", "received_at", "body", "status"), target, "status", "body", "accepted"
     )
-    return validation.payload_report(statuses)
+    return validation.payload_report(spark.read.parquet(target))
 
 
 def fix_line_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Line outcomes per landed file; malformed lines go to a Parquet quarantine table first."""
+    """Line outcomes per landed file; malformed lines go to a Parquet quarantine table first.
+
+    The line check is cheap next to writing every line, so only the
+    malformed lines are written and the report classifies the lines again.
+    """
     classified = validation.classify_fix_lines(read_table(spark, folder, "fix_lines"))
     target = quarantine or scratch_dir(spark, "line-quarantine")
     validation.write_quarantine(
