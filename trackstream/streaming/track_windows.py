@@ -1,0 +1,117 @@
+"""Per-track event-time windows on a stream, each track behind its own watermark.
+
+Spark's watermark is one value for the whole stream: on a fleet, a track
+whose clock runs ahead closes the windows of every other track, and their
+fixes are dropped as late.  Here each track keeps, as state, the largest
+event time it has reported and the partial sums of its open windows.  A
+fix is late only against its own track's watermark (largest event time
+minus ``delay``), and a window is emitted once, when that watermark passes
+its end.  The state is one small row per track with its open windows, and is
+checkpointed with the query.
+
+The function only keeps whole-number partial sums; the means and spreads
+are the same column expressions as in batch, applied to the emitted sums.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+
+from trackstream.functions.rounding import exact_mean, exact_stddev_samp
+from trackstream.session import ship_package
+
+SUM_FIELDS = ["rows", "lat_s", "lat_n", "lon_s", "lon_n", "vel_s", "vel_n", "vel_q"]
+WINDOW_STATE = StructType(
+    [StructField("start", LongType())]
+    + [StructField(f, LongType()) for f in SUM_FIELDS]
+    + [StructField("vel_max", DoubleType()), StructField("vel_min", DoubleType())]
+)
+STATE_SCHEMA = StructType([StructField("max_event", LongType()), StructField("open", ArrayType(WINDOW_STATE))])
+OUTPUT_SCHEMA = StructType(
+    [StructField("track_id", LongType()), StructField("window_start_s", LongType())]
+    + [StructField(f, LongType()) for f in SUM_FIELDS]
+    + [StructField("vel_max", DoubleType()), StructField("vel_min", DoubleType())]
+)
+
+
+def _units(values: pd.Series) -> pd.Series:
+    # Whole 1e-4 units of 4-decimal values; values that are not finite are left out.
+    finite = values.where(values.map(lambda v: v is not None and math.isfinite(v)))
+    return (finite * 10_000.0).round()
+
+
+def _per_track(size_s: int, delay_s: int):
+    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        max_event, open_windows = (state.get if state.exists else (None, []))
+        windows = {w[0]: list(w) for w in (open_windows or [])}
+        watermark = None if max_event is None else max_event - delay_s
+        pdf = pdf[pdf["timestamp"].notna()]
+        starts = pdf["timestamp"] - pdf["timestamp"] % size_s
+        if watermark is not None:
+            keep = starts + size_s > watermark
+            pdf, starts = pdf[keep], starts[keep]
+        if not pdf.empty:
+            lat, lon, vel = _units(pdf["latitude"]), _units(pdf["longitude"]), _units(pdf["velocity_km_s"])
+            frame = pd.DataFrame({"start": starts, "lat": lat, "lon": lon, "vel": vel,
+                                  "v": pdf["velocity_km_s"].where(vel.notna())})
+            for start, g in frame.groupby("start"):
+                w = windows.setdefault(int(start), [int(start), 0, 0, 0, 0, 0, 0, 0, 0, None, None])
+                vel_units = [int(x) for x in g["vel"].dropna()]
+                w[1] += len(g)
+                w[2] += int(g["lat"].dropna().sum()); w[3] += int(g["lat"].notna().sum())
+                w[4] += int(g["lon"].dropna().sum()); w[5] += int(g["lon"].notna().sum())
+                w[6] += sum(vel_units); w[7] += len(vel_units); w[8] += sum(u * u for u in vel_units)
+                speeds = g["v"].dropna()
+                if not speeds.empty:
+                    w[9] = float(speeds.max()) if w[9] is None else max(w[9], float(speeds.max()))
+                    w[10] = float(speeds.min()) if w[10] is None else min(w[10], float(speeds.min()))
+            seen = int(pdf["timestamp"].max())
+            max_event = seen if max_event is None else max(max_event, seen)
+        watermark = None if max_event is None else max_event - delay_s
+        closed = [w for s, w in windows.items() if watermark is not None and s + size_s <= watermark]
+        still_open = [tuple(w) for s, w in sorted(windows.items()) if not (watermark is not None and s + size_s <= watermark)]
+        state.update((max_event, still_open))
+        if closed:
+            yield pd.DataFrame([[key[0], *w] for w in closed], columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+    return step
+
+
+def track_window_statistics_stream(processed: DataFrame, size_s: int = 60, delay_s: int = 10) -> DataFrame:
+    """Per-track window statistics of a processed fix stream, each track behind its own watermark.
+
+    Input: a stream with ``track_id``, ``timestamp`` and the rounded
+    ``latitude``, ``longitude`` and ``velocity_km_s``.  Output (append):
+    ``track_id, window_start, window_end, data_points, avg_latitude,
+    avg_longitude, avg_velocity, max_velocity, min_velocity,
+    velocity_stddev``.
+    """
+    ship_package(processed.sparkSession)
+    narrow = processed.select("track_id", "timestamp", "latitude", "longitude", "velocity_km_s")
+    sums = narrow.groupBy("track_id").applyInPandasWithState(
+        _per_track(int(size_s), int(delay_s)),
+        outputStructType=OUTPUT_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return sums.select(
+        "track_id",
+        F.timestamp_seconds("window_start_s").alias("window_start"),
+        F.timestamp_seconds(F.col("window_start_s") + F.lit(int(size_s))).alias("window_end"),
+        F.col("rows").alias("data_points"),
+        exact_mean("lat_s", "lat_n").alias("avg_latitude"),
+        exact_mean("lon_s", "lon_n").alias("avg_longitude"),
+        exact_mean("vel_s", "vel_n").alias("avg_velocity"),
+        F.col("vel_max").alias("max_velocity"),
+        F.col("vel_min").alias("min_velocity"),
+        exact_stddev_samp("vel_s", "vel_q", "vel_n").alias("velocity_stddev"),
+    )
