@@ -70,3 +70,13 @@ def test_block_size_does_not_change_real_tracks(spark, data_root):
     pos = read_table(spark, f"{data_root}/odd", "track_positions")
     small = sorted(map(tuple, enrich_track(pos, block_rows=97).collect()))
     assert small == sorted(map(tuple, enrich_track(pos).collect()))
+
+
+def test_segments_do_not_depend_on_block_size(spark, data_root):
+    from trackstream.operators.reports import orbit_phase_segments
+    from trackstream.sources.tables import read_table
+
+    pos = read_table(spark, f"{data_root}/odd", "track_positions")
+    small = sorted(map(tuple, orbit_phase_segments(pos, block_rows=5).collect()))
+    assert small == sorted(map(tuple, orbit_phase_segments(pos).collect()))
+    assert sum(r[4] for r in small) == pos.select("track_id", "seq").distinct().count()

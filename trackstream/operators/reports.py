@@ -148,34 +148,61 @@ def repeated_deliveries(positions: DataFrame) -> DataFrame:
 def orbit_phase_segments(positions: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Maximal runs of seq-adjacent fixes of one track sharing one orbit phase.
 
-    A fix starts a segment when its phase differs from its predecessor's.
-    The segment of each fix is the largest segment start at or before it,
-    found with the same block scheme as the previous fix, so no track is
-    ordered by one task.  Output: ``track_id, first_seq, last_seq,
+    A fix starts a segment when its phase differs from its predecessor's;
+    that predecessor is the last fix of the segment before.  So each start
+    carries the end of the previous segment, and pairing every start with
+    the start before it (an ordered context over the starts alone, far fewer
+    rows than fixes) closes the segments; the last segment of a track ends
+    at the track's last fix.  Output: ``track_id, first_seq, last_seq,
     orbit_phase, fixes, start_timestamp, end_timestamp``.
     """
     blocked = distinct_in_blocks(positions.select("track_id", "seq", "timestamp", "latitude"), block_rows)
-    ctx = with_sequence_context(blocked, ["timestamp", "latitude"])
+    ctx = with_sequence_context(blocked, ["timestamp", "latitude"], position_name="_pos")
     phased = ctx.withColumn(
         "orbit_phase", orbit_phase_label(F.col("_prev").isNotNull(), F.col("latitude"), F.col("_prev.latitude"))
     ).drop("_prev")
-    ctx2 = with_sequence_context(phased, ["orbit_phase"])
-    starts = ctx2.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | (F.col("_prev.orbit_phase") != F.col("orbit_phase")), F.col("seq")
-        ),
-    ).drop("_prev")
-    ctx3 = with_sequence_context(starts, [], prior_max="_start")
-    seg = ctx3.withColumn("_segment", F.coalesce(F.col("_start"), F.col("_prior_max")))
-    return seg.groupBy("track_id", "_segment").agg(
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.first("orbit_phase").alias("orbit_phase"),
-        F.count(F.lit(1)).alias("fixes"),
-        F.min_by("timestamp", "seq").alias("start_timestamp"),
-        F.max_by("timestamp", "seq").alias("end_timestamp"),
-    ).select("track_id", "first_seq", "last_seq", "orbit_phase", "fixes", "start_timestamp", "end_timestamp")
+    ctx2 = with_sequence_context(phased, ["orbit_phase", "timestamp", "_pos"])
+    starts = ctx2.where(F.col("_prev").isNull() | (F.col("_prev.orbit_phase") != F.col("orbit_phase"))).select(
+        "track_id",
+        "seq",
+        "orbit_phase",
+        F.col("timestamp").alias("start_timestamp"),
+        F.col("_pos").alias("first_pos"),
+        F.col("_prev.seq").alias("end_before"),
+        F.col("_prev.timestamp").alias("end_before_ts"),
+        F.col("_prev._pos").alias("end_before_pos"),
+    )
+    # Each start closes the segment that began at the start before it.
+    paired = with_sequence_context(
+        distinct_in_blocks(starts, block_rows), ["orbit_phase", "start_timestamp", "first_pos"]
+    )
+    closed = paired.where(F.col("_prev").isNotNull()).select(
+        "track_id",
+        F.col("_prev.seq").alias("first_seq"),
+        F.col("end_before").alias("last_seq"),
+        F.col("_prev.orbit_phase").alias("orbit_phase"),
+        (F.col("end_before_pos") - F.col("_prev.first_pos") + 1).alias("fixes"),
+        F.col("_prev.start_timestamp").alias("start_timestamp"),
+        F.col("end_before_ts").alias("end_timestamp"),
+    )
+    last_start = starts.groupBy("track_id").agg(
+        F.max_by(F.struct("seq", "orbit_phase", "start_timestamp", "first_pos"), "seq").alias("_s")
+    )
+    tail = phased.groupBy("track_id").agg(
+        F.max("seq").alias("_last_seq"),
+        F.max_by("timestamp", "seq").alias("_last_ts"),
+        F.max("_pos").alias("_last_pos"),
+    )
+    open_ = last_start.join(tail, "track_id").select(
+        "track_id",
+        F.col("_s.seq").alias("first_seq"),
+        F.col("_last_seq").alias("last_seq"),
+        F.col("_s.orbit_phase").alias("orbit_phase"),
+        (F.col("_last_pos") - F.col("_s.first_pos") + 1).alias("fixes"),
+        F.col("_s.start_timestamp").alias("start_timestamp"),
+        F.col("_last_ts").alias("end_timestamp"),
+    )
+    return closed.unionByName(open_)
 
 
 def orbit_period(positions: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
