@@ -23,7 +23,7 @@ from trackstream.operators.track import enrich_track, number_fixes, previous_fix
 from trackstream.schemas import RAW_FIX_SCHEMA
 from trackstream.session import ensure_checkpoint_dir, scratch_dir
 from trackstream.sinks.files import export_processed_fixes, land_fixes
-from trackstream.sources.fix_records import parse_fix_lines, read_fix_files
+from trackstream.sources.fix_records import is_blank, parse_fix_lines, read_fix_files
 from trackstream.sources.payloads import decode_crew, decode_positions, keep_success, stamp_ingest
 from trackstream.sources.tables import read_table
 
@@ -264,19 +264,23 @@ def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_file_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landed file: landing time, records with a timestamp, newest event time and the delay."""
+    """Per landed file: landing time, records with a timestamp, newest event time and the delay.
+
+    One scan and one aggregate: blank lines are kept for the landing time
+    and simply have no timestamp.
+    """
     lines = read_table(spark, folder, "fix_lines")
-    parsed = parse_fix_lines(lines, keep=["file_name", "landed_at"])
-    per_file = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    records = parsed.groupBy("file_name").agg(
-        F.count("timestamp").alias("records"), F.max("timestamp").alias("_max_ts")
+    ts = F.when(~is_blank(F.col("line")), F.from_json(F.col("line"), RAW_FIX_SCHEMA)["timestamp"])
+    per_file = lines.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(ts).alias("records"),
+        F.max(ts).alias("_max_ts"),
     )
-    out = per_file.join(records, "file_name", "left")
     delay = F.try_subtract(F.unix_micros("landed_at"), F.try_multiply(F.col("_max_ts"), F.lit(1_000_000))) / F.lit(1e6)
-    return out.select(
+    return per_file.select(
         "file_name",
         "landed_at",
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        "records",
         epoch_seconds_to_instant(F.col("_max_ts")).alias("max_event_time"),
         delay.alias("delay_s"),
     )
