@@ -87,15 +87,16 @@ class QualityClass(NamedTuple):
         return self.log_scale - 0.5 * np.square((rows - self.mean) @ self.whiten.T).sum(axis=1)
 
 
-def fit_quality(labelled: DataFrame, label: str) -> tuple[QualityClass, QualityClass] | None:
-    """Poor and good class, from all rows of ``labelled(text, <label>)`` whose label is 0 or 1.
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str) -> tuple[QualityClass, QualityClass] | None:
+    """Poor and good class, from all documents that ``labels(doc_id, <label>)`` marks 0 or 1.
 
     Means and covariances are aggregated on the cluster.  Returns None unless
     each class has at least two rows.
     """
-    ship_package(labelled.sparkSession)
-    known = labelled.where(F.col(label).isin(0, 1))
-    measured = known.select(F.col(label).cast("int").alias("label"), text_statistics_column(F.col("text")).alias("x"))
+    ship_package(docs.sparkSession)
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    # Texts are measured where they are read; only the statistics travel to their labels.
+    measured = docs.select("doc_id", text_statistics_column(F.col("text")).alias("x")).join(known, "doc_id")
     size = len(STATISTICS)
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     moments = measured.groupBy("label").agg(
