@@ -22,9 +22,8 @@ from trackstream.sources import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from all labelled documents of the folder."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    labelled = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return docs.where(quality_score(F.col("text"), fit_quality(labelled, "quality")) >= 0.5)
+    classes = fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), "quality")
+    return docs.where(quality_score(F.col("text"), classes) >= 0.5)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

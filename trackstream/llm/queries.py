@@ -31,28 +31,28 @@ URL_RULES = (
 )
 
 
-def _with_labels(docs: DataFrame, labels: DataFrame, folds: int, held_out: int) -> tuple[DataFrame, DataFrame]:
-    """Documents with ``held_out`` set for one fold of ids, and the labelled documents of the other folds."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-    marked = docs.select("doc_id", "text", F.coalesce(fold == held_out, F.lit(False)).alias("held_out"))
-    return marked, marked.where("not held_out").join(labels, "doc_id")
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document's id falls in the fold that is kept out of training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def _scored(docs: DataFrame, score: Column) -> DataFrame:
-    scored = docs.select("doc_id", "held_out", score.alias("score"))
+def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the ids is kept out of training to measure it."""
-    docs, labelled = _with_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), 5, 0)
-    return _scored(docs, toxicity.toxicity_score(F.col("text"), toxicity.fit_toxicity(labelled, "toxic")))
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(folds=5, fold=0)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out), "toxic")
+    return _scored(docs, held_out, toxicity.toxicity_score(F.col("text"), model))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for quality; a third of the ids is kept out of training to measure it."""
-    docs, labelled = _with_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), 3, 1)
-    return _scored(docs, quality.quality_score(F.col("text"), quality.fit_quality(labelled, "quality")))
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(folds=3, fold=1)
+    classes = quality.fit_quality(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
+    return _scored(docs, held_out, quality.quality_score(F.col("text"), classes))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackstream.session import ship_package
+from trackstream.session import ensure_checkpoint_dir, ship_package
 
 #: Labelled rows that are used for training, about: a random sample of them if there are more.
 SAMPLE_ROWS = 10_000
@@ -86,22 +86,24 @@ def identity_mentions(texts: pd.Series) -> pd.Series:
     return texts.map(mentions)
 
 
-def fit_toxicity(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from ``labelled(text, <label>)``; rows without a label of 0 or 1 are passed over.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from the documents that ``labels(doc_id, <label>)`` marks 0 or 1; others are passed over.
 
-    About ``sample_rows`` rows are used, picked by a hash of their text.  Words
+    About ``sample_rows`` labels are used, picked by a hash of their id.  Words
     are counted on the cluster; the solver gets the indices of up to
     ``VOCABULARY`` informative words for each sampled row.  With no labelled
     rows every score is 0.5.
     """
-    ship_package(labelled.sparkSession)
-    known = labelled.where(F.col(label).isin(0, 1)).select("text", F.col(label).cast("int").alias("label"))
+    ship_package(docs.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     rows = known.count()
     if not rows:
         return ToxicityModel({}, 0.0)
     steps = 1 << 40
-    picked = F.pmod(F.xxhash64("text"), F.lit(steps)) < int(steps * min(1.0, sample_rows / rows))
-    sample = known.where(picked)
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < int(steps * min(1.0, sample_rows / rows)))
+    # The sample is bounded, so its ids can go to every task and the texts stay where they are.
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").checkpoint()
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     mentions_of = F.pandas_udf(identity_mentions, "array<string>")
     mentioned = sample.select(F.explode(mentions_of("text")).alias("term")).groupBy("term").count().collect()
