@@ -1,8 +1,17 @@
 import datetime as dt
+import json
+
+from pyspark.sql import functions as F
 
 from trackstream.operators.crew import crew_count_check, crew_members
 from trackstream.operators.validation import payload_report, payload_status
-from trackstream.sources.payloads import decode_crew, decode_positions, keep_success, stamp_ingest
+from trackstream.sources.payloads import (
+    classify_position_payloads,
+    decode_crew,
+    decode_positions,
+    keep_success,
+    stamp_ingest,
+)
 
 RECEIVED = dt.datetime(2026, 1, 2, 3, 4, 5, 60700, tzinfo=dt.timezone.utc)
 
@@ -91,3 +100,19 @@ def test_outcome_table_holds_every_poll_and_quarantines_rejects(spark, tmp_dir):
     assert back.where("status <> 'accepted' AND body IS NULL").count() == 0
     assert sorted(p.split("=")[-1] for p in glob.glob(f"{tmp_dir}/status=*")) == [
         "accepted", "bad_fields", "not_json", "not_success"]
+
+
+def test_bodies_are_exactly_one_object(spark):
+    # Corrupted bodies made up for the test.
+    good = '{"message": "success", "timestamp": 5, "iss_position": {"latitude": "1", "longitude": "2"}}'
+    bodies = [good, good + "<html>", f"[{good}]", good.replace('"1"', '"1\\n"')]
+    df = spark.createDataFrame([(n, b) for n, b in enumerate(bodies)], "seq long, body string")
+    status = {r.seq: r.status for r in classify_position_payloads(df).collect()}
+    assert status == {0: "accepted", 1: "not_json", 2: "not_json", 3: "bad_fields"}
+
+
+def test_crew_elements_keep_their_json_text(spark):
+    body = '{"message": "success", "number": 2, "people": ["Bob", {"name": "Eve", "craft": "X"}]}'
+    df = spark.createDataFrame([(1, body)], "poll_id long, body string").withColumn("received_at", F.current_timestamp())
+    people = decode_crew(df).first().people
+    assert people[0] == '"Bob"' and json.loads(people[1]) == {"name": "Eve", "craft": "X"}

@@ -1,6 +1,7 @@
 """Semantics kept on purpose: plain longitude means, surface distances, malformed lines."""
 
 import datetime as dt
+import math
 import os
 import time
 
@@ -61,18 +62,34 @@ def test_stream_statistics_equal_batch_on_closed_windows(spark, tmp_dir, data_ro
     assert s == b and len(b) > 0
 
 
-def test_dirty_values_never_fail_a_job(spark):
-    # Records made up for the test: NaN, a huge speed and timestamps beyond any calendar.
+def test_dirty_values_neither_fail_a_job_nor_vanish(spark):
+    # Records made up for the test: NaN, huge speeds, milliseconds and timestamps beyond any calendar.
     lines = [
         '{"latitude": NaN, "longitude": 1.0, "timestamp": 60, "velocity_km_s": 1e300}',
         '{"latitude": 1.0, "longitude": 2.0, "timestamp": 99999999999999999, "velocity_km_s": 7.0}',
-        '{"latitude": 1.0, "longitude": 2.0, "timestamp": -99999999999999999, "velocity_km_s": 7.0}',
+        '{"latitude": 1.0, "longitude": 2.0, "timestamp": 1766320531000, "velocity_km_s": 7.0}',
         '{"latitude": 3.0, "longitude": 4.0, "timestamp": 61, "velocity_km_s": 5.0}',
+        '{"latitude": 3.0, "longitude": 4.0, "timestamp": 121, "velocity_km_s": 8e14}',
+        '{"latitude": 3.0, "longitude": 4.0, "timestamp": 122, "velocity_km_s": 0.0}',
     ]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     processed = process_fixes(parse_fix_lines(df))
-    assert processed.where(F.col("event_time").isNull()).count() == 2
-    stats = window_statistics(processed).collect()
-    assert len(stats) == 1
-    s = stats[0]
-    assert s.data_points == 2 and s.avg_latitude == 3.0 and s.avg_velocity == 5.0
+    assert processed.where(F.col("event_time").isNull()).count() == 1
+    stats = window_statistics(processed).orderBy("window_start").drop("window_start", "window_end").collect()
+    assert [s.data_points for s in stats] == [2, 2, 1]
+    assert math.isnan(stats[0].avg_latitude) and stats[0].avg_velocity == 5e299
+    assert stats[1].avg_velocity == 4e14 and stats[1].velocity_stddev > 5e14
+
+
+def test_lines_and_files_take_exactly_one_object(spark, tmp_dir):
+    # Corrupted lines made up for the test.
+    good = '{"latitude": 1.5, "timestamp": 60, "orbit_phase": "ASCENDING"}'
+    lines = [good, f"[{good}]", f"{good} trailing", good + good, f"{good},{good}", good[:-4], "7"]
+    typed = ['{"latitude": "NaN", "longitude": 2.0, "orbit_phase": 5}', '{"latitude": "1.5", "orbit_phase": "5"}']
+    df = spark.createDataFrame([(s,) for s in [*lines, *typed]], "line string")
+    df.write.text(f"{tmp_dir}/files")
+    for rows in (parse_fix_lines(df).collect(), read_fix_files(spark, f"{tmp_dir}/files").collect()):
+        assert sum(row.timestamp == 60 for row in rows) == 1
+        assert sum(all(value is None for value in row) for row in rows) == 6
+        assert {(row.latitude, row.longitude, row.orbit_phase) for row in rows} == {
+            (1.5, None, "ASCENDING"), (None, None, None), (None, 2.0, None), (None, None, "5")}

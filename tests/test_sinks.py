@@ -44,5 +44,13 @@ def test_compaction_keeps_records_and_sources(spark, tmp_dir):
 
 def test_export_is_partitioned_by_event_date(spark, tmp_dir):
     out = batch.processed_fix_export(spark, compare.data_dir("sf0.001"), export=tmp_dir)
-    dirs = glob.glob(f"{tmp_dir}/event_date=*")
+    dirs = glob.glob(f"{tmp_dir}/run-*/event_date=*")
     assert len(dirs) == out.select("event_date").distinct().count() > 1
+
+
+def test_a_second_run_into_one_folder_gives_the_same_result(spark, tmp_dir):
+    folder = compare.data_dir("sf0.001")
+    exports = [batch.processed_fix_export(spark, folder, export=f"{tmp_dir}/export").count() for _ in range(2)]
+    assert exports[0] == exports[1] > 0
+    polls = [batch.payload_validation(spark, folder, outcomes=f"{tmp_dir}/polls").groupBy().sum("polls").first() for _ in range(2)]
+    assert polls[0] == polls[1]

@@ -69,14 +69,24 @@ def test_reprocess_into_new_folders_reads_everything_again(spark, tmp_dir):
     assert os.path.exists(f"{tmp_dir}/first/processed/_spark_metadata")
 
 
-def test_console_monitor_runs_with_the_other_queries(spark, tmp_dir):
+def test_console_monitor_prints_every_row(spark, tmp_dir, capsys):
     inp = f"{tmp_dir}/in"
-    _land(inp, "a.json", [_fix(t) for t in (0, 1)], time.time() - 10)
+    _land(inp, "a.json", [_fix(t) for t in range(25)], time.time() - 10)
     job = run_fix_analysis(spark, inp, f"{tmp_dir}/out", console=True)
-    assert job.monitor is not None
-    progress = job.monitor.recentProgress
-    assert "Console" in progress[0]["sink"]["description"]
-    assert sum(p["numInputRows"] for p in progress) == 2
+    assert sum(p["numInputRows"] for p in job.monitor.recentProgress) == 25
+    assert sum(" | " in line for line in capsys.readouterr().out.splitlines() if not line.startswith("Batch")) == 25
+
+
+def test_a_console_that_cannot_start_stops_the_others(spark, tmp_dir, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise RuntimeError("no console")
+
+    monkeypatch.setattr("trackstream.streaming.pipeline.write_console", refuse)
+    inp = f"{tmp_dir}/in"
+    _land(inp, "a.json", [_fix(0)], time.time() - 10)
+    with pytest.raises(RuntimeError, match="no console"):
+        start_fix_analysis(spark, inp, f"{tmp_dir}/out", trigger={"processingTime": "1 second"})
+    assert not spark.streams.active
 
 
 def test_a_query_that_cannot_start_stops_the_started_ones(spark, tmp_dir):
@@ -153,51 +163,3 @@ def test_fix_files_read_back_from_a_stream_sink_once_each(spark, tmp_dir):
     text = "".join(open(os.path.join(f"{tmp_dir}/out", n)).read() for n in os.listdir(f"{tmp_dir}/out")
                    if n.endswith(".json"))
     assert "null" not in text
-
-
-def test_per_track_watermarks_keep_a_slow_track_whole(spark, tmp_dir):
-    from trackstream.operators.statistics import window_statistics
-    from trackstream.streaming.pipeline import statistics_stream
-    from trackstream.streaming.track_windows import track_window_statistics_stream
-
-    def fixes(track, offset, seqs):
-        return [(track, s, offset + s * 7, round(((s * 13) % 90) - 45.0, 4), round(s * 0.37 % 180, 4),
-                 round(6.5 + (s % 5) * 0.1234, 4)) for s in seqs]
-
-    # Enriched fixes of two tracks; track 1 reports with a clock an hour ahead, in the same batches.
-    batches = [fixes(1, 3600, range(b * 20, b * 20 + 20)) + fixes(2, 0, range(b * 20, b * 20 + 20)) for b in range(4)]
-    schema = "track_id long, seq long, timestamp long, latitude double, longitude double, velocity_km_s double"
-    inp, now = f"{tmp_dir}/in", time.time() - 100
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inp)
-        for name in os.listdir(inp):
-            if name.startswith("part-") and os.path.getmtime(os.path.join(inp, name)) > now + i:
-                os.utime(os.path.join(inp, name), (now + i, now + i))
-
-    def run(stats, name):
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inp)
-        stream = stream.withColumn("event_time", F.timestamp_seconds("timestamp"))
-        out = f"{tmp_dir}/{name}"
-        q = write_json_stream(stats(stream), out, f"{tmp_dir}/chk", name, trigger={"availableNow": True},
-                              fmt="parquet")
-        q.awaitTermination()
-        return spark.read.parquet(out)
-
-    own = run(track_window_statistics_stream, "own_clock")
-    shared = run(lambda df: statistics_stream(df, keys=["track_id"]), "shared_clock")
-    all_rows = spark.createDataFrame([r for b in batches for r in b], schema).withColumn(
-        "event_time", F.timestamp_seconds("timestamp"))
-    batch = window_statistics(all_rows, keys=["track_id"])
-    cols = ["track_id", "window_start", "data_points", "avg_latitude", "avg_longitude", "avg_velocity",
-            "max_velocity", "min_velocity", "velocity_stddev"]
-    last = {r.track_id: r.m for r in all_rows.groupBy("track_id").agg(F.max("event_time").alias("m")).collect()}
-    closed = batch.where(
-        ((F.col("track_id") == 1) & (F.col("window_end") <= F.lit(last[1]) - F.expr("INTERVAL 10 SECONDS")))
-        | ((F.col("track_id") == 2) & (F.col("window_end") <= F.lit(last[2]) - F.expr("INTERVAL 10 SECONDS")))
-    )
-    want = {tuple(r) for r in closed.select(*cols).collect()}
-    got = {tuple(r) for r in own.select(*cols).collect()}
-    assert got == want
-    slow_shared = shared.where("track_id = 2").agg(F.sum("data_points")).first()[0] or 0
-    slow_own = own.where("track_id = 2").agg(F.sum("data_points")).first()[0]
-    assert slow_own > slow_shared

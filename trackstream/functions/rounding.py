@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCALE = 10_000
+# Sums of squares of larger values would not fit a decimal.
+LARGEST_EXACT = 1e6
 
 
 def _col(c) -> Column:
@@ -29,10 +31,15 @@ def round_half_even(c, decimals: int = 4) -> Column:
 def scaled_units(c) -> Column:
     """A 4-decimal double as a whole number of 1e-4 units.
 
-    Null, NaN and values too large for a long give null, so one bad value
-    is left out of a mean instead of failing the job.
+    Null, NaN and values beyond ``LARGEST_EXACT`` give null; aggregates that
+    meet one fall back to floating point, so no value is left out.
     """
-    return F.round(_col(c) * F.lit(float(SCALE))).try_cast("long")
+    return F.when(F.abs(_col(c)) <= LARGEST_EXACT, F.round(_col(c) * F.lit(float(SCALE))).cast("long"))
+
+
+def exact_or_plain(exact: Column, plain, units_count, values_count) -> Column:
+    """``exact`` if every non-null value had exact units, else the ``plain`` floating-point result, rounded."""
+    return F.when(_col(units_count) == _col(values_count), exact).otherwise(F.round(_col(plain), 4))
 
 
 def _div_half_away(num: Column, den: Column) -> Column:

@@ -22,9 +22,9 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(_utc_wall(ts))
 
 
-# Whole seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the range of a timestamp.
-MIN_EPOCH_SECONDS = -62135596800
-MAX_EPOCH_SECONDS = 253402300799
+# A timestamp is a 64-bit number of microseconds; these are its whole seconds.
+MIN_EPOCH_SECONDS = -9223372036854
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def epoch_seconds_to_instant(seconds: Column) -> Column:

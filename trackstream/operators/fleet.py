@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackstream.functions.rounding import exact_mean, scaled_units
+from trackstream.functions.rounding import exact_mean, exact_or_plain, scaled_units
 from trackstream.functions.timefmt import epoch_seconds_to_instant, utc_date
 
 
@@ -15,6 +15,10 @@ def _with_kind(per_track: DataFrame, runs: DataFrame) -> DataFrame:
     return per_track.join(runs.select("track_id", "object_kind"), "track_id", "inner")
 
 
+def _mean_speed() -> Column:
+    return exact_or_plain(exact_mean("_s", "_c"), F.col("_f") / F.when(F.col("_all") > 0, F.col("_all")), "_c", "_all")
+
+
 def kind_window_statistics(enriched: DataFrame, runs: DataFrame, size: str = "1 hour") -> DataFrame:
     """Fixes, distinct tracks, mean and largest ground speed per object kind and window.
 
@@ -26,15 +30,19 @@ def kind_window_statistics(enriched: DataFrame, runs: DataFrame, size: str = "1
     k = scaled_units(F.col("velocity_km_s"))
     per_track = fixes.groupBy(F.window("event_time", size).alias("window"), "track_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.try_sum(k).alias("_s"),
+        F.sum(k).alias("_s"),
         F.count(k).alias("_c"),
+        F.count("velocity_km_s").alias("_all"),
+        F.sum("velocity_km_s").alias("_f"),
         F.max("velocity_km_s").alias("_m"),
     )
     agg = _with_kind(per_track, runs).groupBy("object_kind", "window").agg(
         F.sum("_n").alias("data_points"),
         F.count(F.lit(1)).alias("tracks"),
-        F.try_sum("_s").alias("_s"),
+        F.sum("_s").alias("_s"),
         F.sum("_c").alias("_c"),
+        F.sum("_all").alias("_all"),
+        F.sum("_f").alias("_f"),
         F.max("_m").alias("max_velocity"),
     )
     return agg.select(
@@ -43,7 +51,7 @@ def kind_window_statistics(enriched: DataFrame, runs: DataFrame, size: str = "1
         F.col("window.end").alias("window_end"),
         F.col("data_points").cast("long").alias("data_points"),
         "tracks",
-        exact_mean("_s", "_c").alias("avg_velocity"),
+        _mean_speed().alias("avg_velocity"),
         "max_velocity",
     )
 
@@ -52,17 +60,19 @@ def speed_by_kind(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     """Tracks, fixes, exact mean and largest ground speed per object kind."""
     k = scaled_units(F.col("velocity_km_s"))
     per_track = enriched.groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.try_sum(k).alias("_s"), F.count(k).alias("_c"),
-        F.max("velocity_km_s").alias("_m"),
+        F.count(F.lit(1)).alias("_n"), F.sum(k).alias("_s"), F.count(k).alias("_c"),
+        F.count("velocity_km_s").alias("_all"), F.sum("velocity_km_s").alias("_f"), F.max("velocity_km_s").alias("_m"),
     )
     agg = _with_kind(per_track, runs).groupBy("object_kind").agg(
         F.count(F.lit(1)).alias("tracks"),
         F.sum("_n").cast("long").alias("fixes"),
-        F.try_sum("_s").alias("_s"),
+        F.sum("_s").alias("_s"),
         F.sum("_c").alias("_c"),
+        F.sum("_all").alias("_all"),
+        F.sum("_f").alias("_f"),
         F.max("_m").alias("max_velocity"),
     )
-    return agg.select("object_kind", "tracks", "fixes", exact_mean("_s", "_c").alias("avg_velocity"), "max_velocity")
+    return agg.select("object_kind", "tracks", "fixes", _mean_speed().alias("avg_velocity"), "max_velocity")
 
 
 def daily_activity(enriched: DataFrame) -> DataFrame:

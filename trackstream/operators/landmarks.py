@@ -1,11 +1,9 @@
 """Distances between fixes and a table of reference points.
 
-The landmark table is a small, fixed dimension.  Its rows are checked
-against a bound and turned into one array literal, so every fix is compared
-with every landmark inside one projection: no join, no shuffle, and the
-landmarks' radians are folded into constants.  The nearest landmark of a
-table above the bound is found with an exact grid join instead; the other
-queries refuse such a table rather than broadcast it blindly.
+The nearest landmark is found in one projection while the landmark table is
+small enough for an array literal, and with an exact grid join beyond that.
+Reports on every pair join over a salt: each landmark is copied to all salts
+and each row takes one, so Spark picks the join by size and no key is hot.
 """
 
 from __future__ import annotations
@@ -20,6 +18,15 @@ from trackstream.operators.proximity import NEIGHBOUR_OFFSETS
 from trackstream.session import ensure_checkpoint_dir
 
 MAX_LANDMARKS = 4096
+SALTS = 64
+
+
+def with_every_landmark(rows: DataFrame, landmarks: DataFrame, *key: str) -> DataFrame:
+    """Each row with each landmark as ``_l``; rows are dealt over the salts by a hash of ``key``."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    marks = landmarks.select(F.struct("landmark_id", "latitude", "longitude").alias("_l"), salts.alias("_salt"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*key), F.lit(SALTS)).cast("int"))
+    return salted.join(marks, "_salt").drop("_salt")
 
 
 def landmark_array(landmarks: DataFrame, max_rows: int = MAX_LANDMARKS) -> Column:
@@ -91,15 +98,14 @@ def landmark_closest_approach(
 ) -> DataFrame:
     """Closest distance each track came to each landmark, with the fix that reached it.
 
-    Every located fix is paired with each landmark by exploding the landmark
-    literal, the distance is an ordinary generated expression, and the
+    Every located fix is paired with each landmark, and the
     minimum of ``(distance, seq, timestamp)`` is kept per track and landmark;
     the aggregate is partial, so each task sends at most one row per track
     and landmark to the shuffle.  Ties go to the smallest ``seq``.
     """
-    marks = landmark_array(landmarks)
     located = fixes.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    per_mark = located.select("track_id", "seq", "timestamp", "latitude", "longitude", F.explode(marks).alias("_l"))
+    located = located.select("track_id", "seq", "timestamp", "latitude", "longitude")
+    per_mark = with_every_landmark(located, landmarks, "track_id", "seq")
     dist = haversine_km("latitude", "longitude", F.col("_l.latitude"), F.col("_l.longitude"), radius_km)
     best = per_mark.groupBy("track_id", F.col("_l.landmark_id").alias("landmark_id")).agg(
         F.min(F.struct(dist.alias("d"), F.col("seq").alias("s"), F.col("timestamp").alias("t"))).alias("_m")
@@ -115,16 +121,11 @@ def landmark_closest_approach(
 
 def landmark_pair_distances(landmarks: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Distance between every ordered pair of landmarks, itself included: ``from_id, to_id, distance_km``."""
-    marks = landmark_array(landmarks)
-    pairs = landmarks.select(
-        F.col("landmark_id").alias("from_id"), "latitude", "longitude", F.explode(marks).alias("_to")
-    )
+    pairs = with_every_landmark(landmarks.select("landmark_id", "latitude", "longitude"), landmarks, "landmark_id")
     return pairs.select(
-        "from_id",
-        F.col("_to.landmark_id").alias("to_id"),
-        haversine_km("latitude", "longitude", F.col("_to.latitude"), F.col("_to.longitude"), radius_km).alias(
-            "distance_km"
-        ),
+        F.col("landmark_id").alias("from_id"),
+        F.col("_l.landmark_id").alias("to_id"),
+        haversine_km("latitude", "longitude", F.col("_l.latitude"), F.col("_l.longitude"), radius_km).alias("distance_km"),
     )
 
 

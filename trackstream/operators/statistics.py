@@ -4,28 +4,40 @@ Windows are tumbling, epoch aligned and half open, ``[start, start + size)``.
 Rows with a null event time fall in no window, and empty windows give no row.
 The aggregate is partial before the shuffle and final after it, so a hot key
 never brings its raw rows to one task.  Means are exact: the 4-decimal values
-are summed as whole numbers of 1e-4 units.  Longitude is averaged plainly, so
+are summed as whole numbers of 1e-4 units, unless a window holds NaN or a very
+large value, which only floating point can carry.  Longitude is averaged plainly, so
 179.9 and -179.9 average to 0.0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackstream.functions.rounding import exact_mean, exact_stddev_samp, scaled_units
+from trackstream.functions.rounding import exact_mean, exact_or_plain, exact_stddev_samp, scaled_units
 from trackstream.schemas import STATISTICS_COLUMNS
 
 
 def _units_aggs(col: str, prefix: str, squares: bool = False) -> list:
     k = scaled_units(F.col(col))
-    aggs = [F.try_sum(k).alias(f"_{prefix}_s"), F.count(k).alias(f"_{prefix}_n")]
+    aggs = [
+        F.sum(k).alias(f"_{prefix}_s"),
+        F.count(k).alias(f"_{prefix}_n"),
+        F.count(col).alias(f"_{prefix}_all"),
+        F.avg(col).alias(f"_{prefix}_avg"),
+    ]
     if squares:
+        aggs.append(F.stddev_samp(col).alias(f"_{prefix}_dev"))
         kd = k.cast("decimal(38,0)")
         aggs.append(F.sum(kd * kd).alias(f"_{prefix}_q"))
     return aggs
 
 
+def _mean(prefix: str) -> Column:
+    exact = exact_mean(f"_{prefix}_s", f"_{prefix}_n")
+    return exact_or_plain(exact, f"_{prefix}_avg", f"_{prefix}_n", f"_{prefix}_all")
+
+
 def window_statistics(
     processed: DataFrame,
     size: str = "1 minute",
@@ -53,12 +65,14 @@ def window_statistics(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "data_points",
-        exact_mean("_lat_s", "_lat_n").alias("avg_latitude"),
-        exact_mean("_lon_s", "_lon_n").alias("avg_longitude"),
-        exact_mean("_vel_s", "_vel_n").alias("avg_velocity"),
+        _mean("lat").alias("avg_latitude"),
+        _mean("lon").alias("avg_longitude"),
+        _mean("vel").alias("avg_velocity"),
         "max_velocity",
         "min_velocity",
-        exact_stddev_samp("_vel_s", "_vel_q", "_vel_n").alias("velocity_stddev"),
+        exact_or_plain(exact_stddev_samp("_vel_s", "_vel_q", "_vel_n"), "_vel_dev", "_vel_n", "_vel_all").alias(
+            "velocity_stddev"
+        ),
     )
 
 

@@ -7,6 +7,8 @@ position bodies), ``fix_lines`` (landed JSON lines), ``crew_payloads``,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -314,6 +316,11 @@ def crew_count_check(spark: SparkSession, folder: str) -> DataFrame:
     return crew.crew_count_check(decode_crew_query(spark, folder))
 
 
+def _run_folder(folder: str | None) -> str | None:
+    """A new sub-folder for one run, so that what is read back is only what this run wrote."""
+    return folder and f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
 def payload_validation(spark: SparkSession, folder: str, outcomes: str | None = None) -> DataFrame:
     """Poll outcomes per track.
 
@@ -323,7 +330,7 @@ def payload_validation(spark: SparkSession, folder: str, outcomes: str | None =
     bodies, the costly part, are parsed once.
     """
     statuses = validation.payload_status(read_table(spark, folder, "position_payloads"))
-    target = outcomes or scratch_dir(spark, "poll-outcomes")
+    target = _run_folder(outcomes) or scratch_dir(spark, "poll-outcomes")
     validation.write_outcomes(
         statuses.select("track_id", "seq", "received_at", "body", "status"), target, "status", "body", "accepted"
     )
@@ -390,7 +397,7 @@ def processed_fix_export(spark: SparkSession, folder: str, export: str | None =
     )
     processed = process_fixes(raw)
     out = processed.withColumn("event_date", utc_date(F.col("event_time")))
-    target = export or scratch_dir(spark, "processed-export")
+    target = _run_folder(export) or scratch_dir(spark, "processed-export")
     export_processed_fixes(out, target)
     schema = out.schema
     return spark.read.schema(schema).json(target).select(*out.columns)

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 # The landed fix record: eight nullable fields, matched by name.  Older
@@ -91,6 +92,9 @@ CREW_BODY_SCHEMA = StructType(
     ]
 )
 
+# The same list with the elements' JSON types.
+CREW_TYPES_SCHEMA = StructType([StructField("people", ArrayType(VariantType(), True), True)])
+
 CREW_MEMBER_SCHEMA = StructType(
     [
         StructField("name", StringType(), True),

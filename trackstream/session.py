@@ -57,14 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint folder, for one job's files."""
-    root = ensure_checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """Path of a new folder under the shared checkpoint folder; the job that writes to it creates it."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{os.urandom(6).hex()}"
 
 
 def ship_package(spark: SparkSession) -> None:

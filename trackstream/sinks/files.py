@@ -46,19 +46,15 @@ def land_fixes(fixes: DataFrame, folder: str, records_per_file: int = DEFAULT_RE
 def export_processed_fixes(
     processed: DataFrame,
     folder: str,
-    files_per_date: int = 8,
     records_per_file: int = DEFAULT_RECORDS_PER_FILE,
 ) -> None:
     """Append processed fixes as JSON under one sub-folder per ``event_date``.
 
-    Rows are first spread over ``files_per_date`` hash buckets of their key
-    within each date, so each date is written by a bounded number of tasks
-    instead of a file from every input task; the bucket is a hash of
-    ``track_id`` and ``seq``, so a rerun task writes the same rows.
+    Rows are gathered by date first, and Spark splits large dates and joins
+    small ones by their size, so files are neither tiny nor written by one task.
     """
-    bucket = F.pmod(F.xxhash64("track_id", "seq"), F.lit(int(files_per_date)))
     (
-        processed.repartition(F.col("event_date"), bucket)
+        processed.hint("rebalance", "event_date")
         .write.mode("append")
         .option("maxRecordsPerFile", int(records_per_file))
         .partitionBy("event_date")

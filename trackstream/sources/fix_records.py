@@ -3,18 +3,23 @@
 The schema is declared, never inferred, and fields match by name: a missing
 field, or a value of the wrong JSON type, reads as null while the rest of the
 record is kept, and unknown fields are ignored.  A line that is not one JSON
-object (truncated, or a fragment of a record spread over several lines) reads
-as one all-null row.  Blank lines give no row.  Table lines, folders of files
-and file streams all use Spark's JSON parser, so they agree.
+object (truncated, followed by other text, an array, or a fragment of a record
+spread over several lines) reads as one all-null row.  Blank lines give no row.
+Table lines, folders of files and file streams go through the same parser.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField
 
-from trackstream.schemas import RAW_FIX_COLUMNS, RAW_FIX_SCHEMA
+from trackstream.functions.evaluation import with_columns_once
+from trackstream.functions.records import json_items, json_type, only_object
+from trackstream.schemas import RAW_FIX_SCHEMA
 
+# Text that an unquoted JSON value could have become.
+NOT_QUOTED = r"(?s)^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)\z"
 BLANK_LINE = r"^\s*$"
 
 
@@ -30,17 +35,31 @@ def parse_fix_lines(lines: DataFrame, line_col: str = "line", keep: list[str] |
     instance ``file_name``).  Blank lines are dropped.
     """
     keep = keep or []
-    rec = F.from_json(F.col(line_col), RAW_FIX_SCHEMA)
-    return (
-        lines.where(~is_blank(F.col(line_col)))
-        .select(*keep, rec.alias("_rec"))
-        .select(*keep, *[F.col("_rec")[c].alias(c) for c in RAW_FIX_COLUMNS])
-    )
+    line = F.col(line_col)
+    parsed = with_columns_once(lines.where(~is_blank(line)), {"_items": json_items(line, RAW_FIX_SCHEMA)})
+    records = with_columns_once(parsed, {"_rec": only_object(F.col("_items"))})
+    return records.select(*keep, *[_field_value(line, field).alias(field.name) for field in RAW_FIX_SCHEMA.fields])
+
+
+def _field_value(line: Column, field: StructField) -> Column:
+    """A field of the parsed record; null where the parser converted a value of another JSON type.
+
+    Only text that looks like another JSON value, and numbers that may stem
+    from a quoted name such as "NaN", need a look at the line itself.
+    """
+    value = F.col("_rec")[field.name]
+    if field.dataType == StringType():
+        other = value.rlike(NOT_QUOTED) & (json_type(line, field.name) != "STRING")
+    elif field.dataType == DoubleType():
+        other = (F.isnan(value) | (F.abs(value) == float("inf"))) & (json_type(line, field.name) == "STRING")
+    else:
+        return value
+    return F.when(~F.coalesce(other, F.lit(False)), value)
 
 
 def read_fix_files(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a folder of landed JSON fix files with the declared schema."""
-    return spark.read.schema(RAW_FIX_SCHEMA).json(path)
+    return parse_fix_lines(spark.read.text(path), "value")
 
 
 def read_fix_stream(
@@ -54,7 +73,7 @@ def read_fix_stream(
     so the first batch takes the whole backlog.  Input files are never deleted
     or moved: other queries may still need them.
     """
-    reader = spark.readStream.schema(RAW_FIX_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.json(path)
+    return parse_fix_lines(reader.text(path), "value")

@@ -15,26 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackstream.functions.evaluation import with_columns_once
+from trackstream.functions.records import json_items, only_object
 from trackstream.functions.timefmt import utc_text
-from trackstream.schemas import CREW_BODY_SCHEMA, POSITION_BODY_SCHEMA
+from trackstream.schemas import CREW_BODY_SCHEMA, CREW_TYPES_SCHEMA, POSITION_BODY_SCHEMA
 
 # A JSON number, or a string holding only one, with optional exponent.
-NUMBER = r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER = r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # An integral number: digits with an optional sign.
-INTEGER = r"^-?\d+$"
+INTEGER = r"^-?\d+\z"
 
 NOMINAL_ALTITUDE_KM = 408.0
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (never null).
-
-    ``json_object_keys`` reads only the top level and is null for anything
-    that is not an object: arrays, scalars, truncated or non-JSON text.
-    """
-    return F.json_object_keys(body).isNotNull()
-
-
 def _number(text: Column) -> Column:
     """A number or numeric string, read as text, as a double; else null."""
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
@@ -54,14 +46,14 @@ def classify_position_payloads(payloads: DataFrame, body_col: str = "body") -> D
     (absent included), ``bad_fields`` when a required field is missing,
     null, non-numeric or (for the timestamp) not integral, else
     ``accepted``.  The decoded columns are filled for every object body,
-    whatever its message.  Each body is parsed twice in all, once to test
-    that it is an object and once into the fields, however the result is
+    whatever its message.  Each body is parsed once, however the result is
     filtered later.
     """
     parsed = with_columns_once(
         payloads,
-        {"_object": is_json_object(F.col(body_col)), "_rec": F.from_json(F.col(body_col), POSITION_BODY_SCHEMA)},
+        {"_items": json_items(F.col(body_col), POSITION_BODY_SCHEMA)},
     )
+    parsed = with_columns_once(parsed, {"_rec": only_object(F.col("_items"))}).withColumn("_object", F.col("_rec").isNotNull())
     rec = F.col("_rec")
     decoded = parsed.select(
         *payloads.columns,
@@ -117,6 +109,11 @@ def stamp_ingest(accepted: DataFrame, received_col: str = "received_at", altitud
     )
 
 
+def _element_text(text: Column, typed: Column) -> Column:
+    """JSON text of a list element: the parser strips the quotes of strings and leaves other elements as written."""
+    return F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed)).otherwise(text)
+
+
 def decode_crew(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     """Accepted crew bodies: ``poll_id, fetch_time, number, people``.
 
@@ -128,8 +125,12 @@ def decode_crew(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     """
     parsed = with_columns_once(
         payloads,
-        {"_object": is_json_object(F.col(body_col)), "_rec": F.from_json(F.col(body_col), CREW_BODY_SCHEMA)},
+        {
+            "_items": json_items(F.col(body_col), CREW_BODY_SCHEMA),
+            "_typed": json_items(F.col(body_col), CREW_TYPES_SCHEMA),
+        },
     )
+    parsed = with_columns_once(parsed, {"_rec": only_object(F.col("_items"))}).withColumn("_object", F.col("_rec").isNotNull())
     rec = F.col("_rec")
     number = _integer(rec["number"])
     ok = F.col("_object") & (rec["message"] == F.lit("success")) & number.isNotNull() & rec["people"].isNotNull()
@@ -137,5 +138,5 @@ def decode_crew(payloads: DataFrame, body_col: str = "body") -> DataFrame:
         "poll_id",
         utc_text(F.col("received_at")).alias("fetch_time"),
         number.alias("number"),
-        rec["people"].alias("people"),
+        F.zip_with(rec["people"], F.col("_typed")[0]["people"], _element_text).alias("people"),
     )

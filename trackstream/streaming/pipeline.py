@@ -96,18 +96,19 @@ def start_fix_analysis(
     checkpoints = checkpoint_root or f"{out}/_checkpoints"
     processed = process_fixes(read_fix_stream(spark, input_path, max_files_per_trigger))
     paths = {"processed": f"{out}/processed", "statistics": f"{out}/statistics", "checkpoints": checkpoints}
-    q_processed = write_json_stream(processed, paths["processed"], checkpoints, f"{name_prefix}_processed",
-                                    trigger=trigger)
+    started: list[StreamingQuery] = []
     try:
-        q_stats = write_json_stream(statistics_stream(processed, delay, size), paths["statistics"], checkpoints,
-                                    f"{name_prefix}_statistics", trigger=trigger)
+        started.append(write_json_stream(processed, paths["processed"], checkpoints, f"{name_prefix}_processed",
+                                         trigger=trigger))
+        started.append(write_json_stream(statistics_stream(processed, delay, size), paths["statistics"], checkpoints,
+                                         f"{name_prefix}_statistics", trigger=trigger))
+        if console:
+            started.append(write_console(monitor_view(processed), f"{name_prefix}_monitor", checkpoints, trigger=trigger))
     except BaseException:
-        q_processed.stop()
+        for query in started:
+            query.stop()
         raise
-    q_monitor = None
-    if console:
-        q_monitor = write_console(monitor_view(processed), f"{name_prefix}_monitor", checkpoints, trigger=trigger)
-    return FixAnalysis(spark, q_processed, q_stats, q_monitor, paths)
+    return FixAnalysis(spark, *started, paths=paths)
 
 
 def run_fix_analysis(

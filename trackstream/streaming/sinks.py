@@ -9,9 +9,7 @@ its own checkpoint folder, named after the query.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -19,20 +17,14 @@ class SinkInUseError(RuntimeError):
     """A fresh checkpoint was pointed at an output folder that already holds results."""
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
-def _has_entries(spark, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.isdir(local) and any(not n.startswith(".") for n in os.listdir(local))
-    try:
-        return spark.read.format("binaryFile").load(path).select("path").limit(1).count() > 0
-    except Exception:
-        return False
+def _has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds anything but hidden files, on the file system its path names."""
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(folder) and any(
+        not entry.getPath().getName().startswith(".") for entry in system.listStatus(folder)
+    )
 
 
 def check_sink_matches_checkpoint(spark, output_path: str, checkpoint: str) -> None:
@@ -77,25 +69,28 @@ def write_json_stream(
     return writer.start(output_path)
 
 
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch in full, fetching one partition at a time."""
+    print(f"Batch {batch_id}: " + " | ".join(batch.columns))
+    for row in batch.toLocalIterator():
+        print(" | ".join("null" if value is None else str(value) for value in row))
+
+
 def write_console(
     df: DataFrame,
     query_name: str,
     checkpoint_root: str,
     output_mode: str = "append",
     trigger: dict | None = None,
-    num_rows: int = 20,
 ) -> StreamingQuery:
-    """Start a console query that prints each micro-batch with cells untruncated.
+    """Start a query that prints all rows of each micro-batch, cells untruncated.
 
-    The console sink gathers each micro-batch on the driver, so it is a
-    monitor for small streams, not a sink for data.
+    It is a monitor for an operator's screen, not a sink for data.
     """
     writer = (
-        df.writeStream.format("console")
+        df.writeStream.foreachBatch(print_batch)
         .queryName(query_name)
         .outputMode(output_mode)
-        .option("truncate", False)
-        .option("numRows", int(num_rows))
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{query_name}")
     )
     if trigger:
