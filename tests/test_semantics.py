@@ -8,9 +8,11 @@ import time
 from pyspark.sql import functions as F
 
 from tests.conftest import positions_df
+from trackstream.operators.landmarks import landmark_closest_approach, landmark_pair_distances, nearest_landmark
 from trackstream.operators.processed import process_fixes
 from trackstream.operators.statistics import window_statistics
 from trackstream.operators.track import enrich_track
+from trackstream.operators.validation import classify_fix_lines
 from trackstream.sources.fix_records import parse_fix_lines, read_fix_files
 from trackstream.streaming.pipeline import run_fix_analysis
 
@@ -93,3 +95,22 @@ def test_lines_and_files_take_exactly_one_object(spark, tmp_dir):
         assert sum(all(value is None for value in row) for row in rows) == 6
         assert {(row.latitude, row.longitude, row.orbit_phase) for row in rows} == {
             (1.5, None, "ASCENDING"), (None, None, None), (None, 2.0, None), (None, None, "5")}
+
+
+def test_line_checks_look_at_top_level_keys_only(spark):
+    # Records made up for the test.
+    lines = ['{"latitude": 1.5, "extra": {"orbit_phase": 5, "timestamp": "x"}}', '{"latitude": "1"}', '{"latitude": 1} trailing']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    rows = {r.line_no: (r.line_status, r.six_field, r.bad_values) for r in classify_fix_lines(df).collect()}
+    assert rows == {0: ("record", True, False), 1: ("record", True, True), 2: ("malformed", False, False)}
+
+
+def test_landmark_reports_take_large_tables(spark):
+    marks = spark.range(5000).select(
+        F.col("id").alias("landmark_id"), (F.col("id") % 170 - 85.0).alias("latitude"), (F.col("id") % 359 - 179.0).alias("longitude"))
+    fixes = positions_df(spark, [(1, 1, 60, 3.0, 4.0), (1, 2, 61, -40.0, 100.0), (1, 3, 62, None, 1.0)])
+    closest = landmark_closest_approach(fixes, marks)
+    assert closest.count() == 5000
+    nearest = {r.seq: r.distance_km for r in nearest_landmark(fixes, marks).collect()}
+    assert min(nearest[1], nearest[2]) == closest.agg(F.min("min_distance_km")).first()[0]
+    assert landmark_pair_distances(marks.limit(5000)).where("from_id = 7").count() == 5000

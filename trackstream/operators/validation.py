@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackstream.functions.evaluation import with_columns_once
+from trackstream.functions.records import json_items, json_type, only_object
+from trackstream.schemas import RAW_FIX_SCHEMA
 from trackstream.sources.fix_records import is_blank
 from trackstream.sources.payloads import classify_position_payloads
 
@@ -21,15 +23,17 @@ TEXT_FIELDS = ["fetch_time", "orbit_phase"]
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field_type(object_schema: Column, name: str) -> Column:
+def _field_type(object_schema: Column, name: str, line: Column) -> Column:
     """Type of one top-level field within ``schema_of_variant`` of an object; null when absent.
 
     The schema text lists fields as ``name: TYPE``; a JSON null shows as
     ``VOID``.  Reading all field types from one schema string costs one
-    traversal of the record instead of one per field.
+    traversal of the record instead of one per field.  Only records with
+    nested objects, whose keys would look the same, are asked field by field.
     """
     t = F.regexp_extract(object_schema, rf"[<,] ?{name}: ([A-Z]+)", 1)
-    return F.when(t != "", t)
+    nested = object_schema.rlike("(?s)^OBJECT<.*OBJECT<")
+    return F.when(nested, F.regexp_extract(json_type(line, name), "^[A-Z]+", 0)).when(t != "", t)
 
 
 def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,9 +45,10 @@ def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     suits a double field.
     """
     schema_text = F.schema_of_variant(F.try_parse_json(F.col(line_col)))
-    parsed = with_columns_once(lines, {"_schema": schema_text})
+    items = json_items(F.col(line_col), RAW_FIX_SCHEMA)
+    parsed = with_columns_once(lines, {"_schema": schema_text, "_items": items})
     sch = F.col("_schema")
-    is_object = sch.isNotNull() & sch.startswith("OBJECT")
+    is_object = F.coalesce(only_object(F.col("_items")).isNotNull(), F.lit(False))
     status = (
         F.when(is_blank(F.col(line_col)), F.lit("blank"))
         .when(~is_object, F.lit("malformed"))
@@ -51,19 +56,19 @@ def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     checks = []
     for name in NUMBER_FIELDS:
-        t = _field_type(sch, name)
+        t = _field_type(sch, name, F.col(line_col))
         checks.append(t.isNotNull() & ~(t.isin(*INTEGER_TYPES) | t.isin("DECIMAL", "DOUBLE", "FLOAT")))
     for name in INTEGER_FIELDS:
-        t = _field_type(sch, name)
+        t = _field_type(sch, name, F.col(line_col))
         checks.append(t.isNotNull() & ~t.isin(*INTEGER_TYPES))
     for name in TEXT_FIELDS:
-        t = _field_type(sch, name)
+        t = _field_type(sch, name, F.col(line_col))
         checks.append(t.isNotNull() & (t != F.lit("STRING")))
     bad = checks[0]
     for c in checks[1:]:
         bad = bad | c
     record = status == "record"
-    six = _field_type(sch, "distance_to_paris_km").isNull() & _field_type(sch, "orbit_phase").isNull()
+    six = _field_type(sch, "distance_to_paris_km", F.col(line_col)).isNull() & _field_type(sch, "orbit_phase", F.col(line_col)).isNull()
     return parsed.select(
         *lines.columns,
         status.alias("line_status"),
@@ -86,8 +91,14 @@ def fix_line_report(classified: DataFrame) -> DataFrame:
 
 
 def payload_status(payloads: DataFrame) -> DataFrame:
-    """Each distinct ``(track_id, seq)`` poll with its decoded fields and status."""
-    return classify_position_payloads(payloads.dropDuplicates(["track_id", "seq"]))
+    """Each distinct ``(track_id, seq)`` poll with its decoded fields and status.
+
+    Bodies are read where they lie and blanked once accepted, so only the
+    rejected ones travel to where repeats are removed.
+    """
+    classified = classify_position_payloads(payloads)
+    kept = F.when(F.col("status") != "accepted", F.col("body"))
+    return classified.withColumn("body", kept).dropDuplicates(["track_id", "seq"])
 
 
 def payload_report(statuses: DataFrame) -> DataFrame:
