@@ -47,6 +47,7 @@ CASES = {
     "repeated_delivery_report": (batch.repeated_delivery_report, R.REPEATED_DELIVERY_REPORT_SQL, None),
     "orbit_phase_segments": (batch.orbit_phase_segments, R.ORBIT_PHASE_SEGMENTS_SQL, None),
     "orbit_period_estimate": (batch.orbit_period_estimate, R.ORBIT_PERIOD_ESTIMATE_SQL, None),
+    "fleet_coverage_gaps": (batch.fleet_coverage_gaps, R.FLEET_COVERAGE_GAPS_SQL, None),
     "run_coverage": (batch.run_coverage, R.RUN_COVERAGE_SQL, None),
     "haversine_distance": (batch.haversine_distance, R.HAVERSINE_DISTANCE_SQL, 9),
     "nearest_landmark": (batch.nearest_landmark, R.NEAREST_LANDMARK_SQL, None),

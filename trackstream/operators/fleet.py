@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstream.functions.rounding import exact_mean, exact_or_plain, scaled_units
@@ -91,3 +91,37 @@ def daily_activity(enriched: DataFrame) -> DataFrame:
         F.sum("_d").cast("long").alias("descending"),
         F.sum("_u").cast("long").alias("unknown"),
     )
+
+
+def coverage_gaps(positions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stretches of whole minutes without a fix, per object kind: ``object_kind, gap_start, gap_end, minutes``.
+
+    The span reaches from the earliest to the latest minute of all fixes, the
+    same for every kind; a kind without fixes has one gap over all of it.
+    Fixes are reduced to the minutes they fall in before anything is ordered,
+    so the rows to sort grow with time and not with the number of fixes.
+    """
+    minute = F.floor(F.col("timestamp") / 60)
+    span = positions.agg(F.min(minute).alias("low"), F.max(minute).alias("high")).where("low is not null")
+    held = (
+        positions.select("track_id", minute.alias("minute")).distinct()
+        .join(runs.select("track_id", "object_kind"), "track_id")
+        .select("object_kind", "minute")
+        .distinct()
+    )
+    # One row: a minute before the span and one after it close the outer gaps.
+    ends = runs.select("object_kind").distinct().join(F.broadcast(span)).select(
+        "object_kind", F.explode(F.array(F.col("low") - 1, F.col("high") + 1)).alias("minute")
+    )
+    following = F.lead("minute").over(Window.partitionBy("object_kind").orderBy("minute"))
+    return (
+        held.union(ends)
+        .withColumn("following", following)
+        .where("following > minute + 1")
+        .select(
+            "object_kind",
+            F.timestamp_seconds((F.col("minute") + 1) * 60).alias("gap_start"),
+            F.timestamp_seconds(F.col("following") * 60).alias("gap_end"),
+            (F.col("following") - F.col("minute") - 1).alias("minutes"),
+        )
+    )

@@ -265,6 +265,11 @@ def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fleet_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of minutes in which no track of an object kind delivered a fix."""
+    return fleet.coverage_gaps(read_table(spark, folder, "track_positions"), runs(spark, folder))
+
+
 def landed_file_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: landing time, records with a timestamp, newest event time and the delay.
 

@@ -469,3 +469,14 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank,
   count(*) FILTER (WHERE malformed) AS malformed, count(*) FILTER (WHERE record) AS records,
   count(*) FILTER (WHERE six_field) AS six_field, count(*) FILTER (WHERE coalesce(bad_values, false)) AS bad_values
 FROM cls GROUP BY file_name"""
+
+FLEET_COVERAGE_GAPS_SQL = """
+WITH span AS (SELECT min(timestamp) // 60 AS low, max(timestamp) // 60 AS high FROM track_positions),
+minutes AS (SELECT k.object_kind, m.minute FROM (SELECT DISTINCT object_kind FROM collector_runs) k,
+              (SELECT unnest(range(low, high + 1)) AS minute FROM span) m),
+held AS (SELECT DISTINCT object_kind, timestamp // 60 AS minute FROM track_positions JOIN collector_runs USING (track_id)),
+free AS (SELECT *, minute - row_number() OVER (PARTITION BY object_kind ORDER BY minute) AS stretch
+         FROM minutes ANTI JOIN held USING (object_kind, minute))
+SELECT object_kind, to_timestamp(min(minute) * 60) AS gap_start, to_timestamp((max(minute) + 1) * 60) AS gap_end,
+  count(*) AS minutes
+FROM free GROUP BY object_kind, stretch"""
