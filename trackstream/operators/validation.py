@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackstream.functions.evaluation import with_columns_once
 from trackstream.functions.records import json_items, json_type, only_object
@@ -45,7 +46,8 @@ def classify_fix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     suits a double field.
     """
     schema_text = F.schema_of_variant(F.try_parse_json(F.col(line_col)))
-    items = json_items(F.col(line_col), RAW_FIX_SCHEMA)
+    # One field is enough to see whether the line is exactly one object.
+    items = json_items(F.col(line_col), StructType([RAW_FIX_SCHEMA["timestamp"]]))
     parsed = with_columns_once(lines, {"_schema": schema_text, "_items": items})
     sch = F.col("_schema")
     is_object = F.coalesce(only_object(F.col("_items")).isNotNull(), F.lit(False))

@@ -37,8 +37,7 @@ def parse_fix_lines(lines: DataFrame, line_col: str = "line", keep: list[str] |
     keep = keep or []
     line = F.col(line_col)
     parsed = with_columns_once(lines.where(~is_blank(line)), {"_items": json_items(line, RAW_FIX_SCHEMA)})
-    records = with_columns_once(parsed, {"_rec": only_object(F.col("_items"))})
-    return records.select(*keep, *[_field_value(line, field).alias(field.name) for field in RAW_FIX_SCHEMA.fields])
+    return parsed.select(*keep, *[_field_value(line, field).alias(field.name) for field in RAW_FIX_SCHEMA.fields])
 
 
 def _field_value(line: Column, field: StructField) -> Column:
@@ -47,7 +46,7 @@ def _field_value(line: Column, field: StructField) -> Column:
     Only text that looks like another JSON value, and numbers that may stem
     from a quoted name such as "NaN", need a look at the line itself.
     """
-    value = F.col("_rec")[field.name]
+    value = only_object(F.col("_items"))[field.name]
     if field.dataType == StringType():
         other = value.rlike(NOT_QUOTED) & (json_type(line, field.name) != "STRING")
     elif field.dataType == DoubleType():
