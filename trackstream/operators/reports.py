@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackstream.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackstream.functions.labels import orbit_phase_label
-from trackstream.operators.sequence import DEFAULT_BLOCK_ROWS, distinct_in_blocks, with_sequence_context
+from trackstream.operators.sequence import BLOCK, DEFAULT_BLOCK_ROWS, distinct_in_blocks
 from trackstream.operators.track import previous_fix
 
 
@@ -148,61 +148,60 @@ def repeated_deliveries(positions: DataFrame) -> DataFrame:
 def orbit_phase_segments(positions: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Maximal runs of seq-adjacent fixes of one track sharing one orbit phase.
 
-    A fix starts a segment when its phase differs from its predecessor's;
-    that predecessor is the last fix of the segment before.  So each start
-    carries the end of the previous segment, and pairing every start with
-    the start before it (an ordered context over the starts alone, far fewer
-    rows than fixes) closes the segments; the last segment of a track ends
-    at the track's last fix.  Output: ``track_id, first_seq, last_seq,
-    orbit_phase, fixes, start_timestamp, end_timestamp``.
+    Runs are found inside blocks of ``seq`` in one ordered pass.  Only the
+    first fix of a block, whose phase depends on the block before, and the
+    runs beside it and at the block's end can reach over a border; these few
+    rows are joined up along the track, and all other runs are segments as
+    they are.  Output: ``track_id, first_seq, last_seq, orbit_phase, fixes,
+    start_timestamp, end_timestamp``.
     """
-    blocked = distinct_in_blocks(positions.select("track_id", "seq", "timestamp", "latitude"), block_rows)
-    ctx = with_sequence_context(blocked, ["timestamp", "latitude"], position_name="_pos")
-    phased = ctx.withColumn(
-        "orbit_phase", orbit_phase_label(F.col("_prev").isNotNull(), F.col("latitude"), F.col("_prev.latitude"))
-    ).drop("_prev")
-    ctx2 = with_sequence_context(phased, ["orbit_phase", "timestamp", "_pos"])
-    starts = ctx2.where(F.col("_prev").isNull() | (F.col("_prev.orbit_phase") != F.col("orbit_phase"))).select(
-        "track_id",
-        "seq",
-        "orbit_phase",
-        F.col("timestamp").alias("start_timestamp"),
-        F.col("_pos").alias("first_pos"),
-        F.col("_prev.seq").alias("end_before"),
-        F.col("_prev.timestamp").alias("end_before_ts"),
-        F.col("_prev._pos").alias("end_before_pos"),
-    )
-    # Each start closes the segment that began at the start before it.
-    paired = with_sequence_context(
-        distinct_in_blocks(starts, block_rows), ["orbit_phase", "start_timestamp", "first_pos"]
+    runs = _phase_runs(distinct_in_blocks(positions.select("track_id", "seq", "timestamp", "latitude"), block_rows))
+    # Runs at borders, at most three for each block, are ordered along the track; all others stay with their block.
+    inner_block = F.when((F.col("_run") > 1) & ~F.col("_closes_block"), F.col(BLOCK))
+    placed = runs.withColumn("_inner_block", inner_block)
+    along = Window.partitionBy("track_id", "_inner_block").orderBy("first_seq")
+    phase = orbit_phase_label(
+        F.lag("first_seq").over(along).isNotNull(), F.col("_end_latitude"), F.lag("_end_latitude").over(along)
     )
-    closed = paired.where(F.col("_prev").isNotNull()).select(
-        "track_id",
-        F.col("_prev.seq").alias("first_seq"),
-        F.col("end_before").alias("last_seq"),
-        F.col("_prev.orbit_phase").alias("orbit_phase"),
-        (F.col("end_before_pos") - F.col("_prev.first_pos") + 1).alias("fixes"),
-        F.col("_prev.start_timestamp").alias("start_timestamp"),
-        F.col("end_before_ts").alias("end_timestamp"),
+    phased = placed.withColumn("orbit_phase", F.coalesce("orbit_phase", phase))
+    # Within a block a later run always differs from the one before it.
+    before = F.lag("orbit_phase").over(along)
+    opens = (F.col("_run") > 1) | before.isNull() | (before != F.col("orbit_phase"))
+    numbered = phased.withColumn("_opens", opens.cast("int")).withColumn("_segment", F.sum("_opens").over(along))
+    return numbered.groupBy("track_id", "_inner_block", "_segment", "orbit_phase").agg(
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.sum("fixes").alias("fixes"),
+        F.min_by("start_timestamp", "first_seq").alias("start_timestamp"),
+        F.max_by("end_timestamp", "first_seq").alias("end_timestamp"),
+    ).select("track_id", "first_seq", "last_seq", "orbit_phase", "fixes", "start_timestamp", "end_timestamp")
+
+
+def _phase_runs(blocked: DataFrame) -> DataFrame:
+    """Runs of one phase inside each block; run 0 is the block's first fix alone, its phase still null."""
+    in_block = Window.partitionBy("track_id", BLOCK).orderBy("seq")
+    placed = blocked.select(
+        "*",
+        F.row_number().over(in_block).alias("_at"),
+        F.lag("latitude", 1).over(in_block).alias("_lat_1"),
+        F.lag("latitude", 2).over(in_block).alias("_lat_2"),
+        F.lead("seq").over(in_block).isNull().alias("_last"),
     )
-    last_start = starts.groupBy("track_id").agg(
-        F.max_by(F.struct("seq", "orbit_phase", "start_timestamp", "first_pos"), "seq").alias("_s")
+    known = F.lit(True)
+    phase = F.when(F.col("_at") > 1, orbit_phase_label(known, F.col("latitude"), F.col("_lat_1")))
+    changes = (F.col("_at") == 2) | (
+        (F.col("_at") > 2) & (F.col("orbit_phase") != orbit_phase_label(known, F.col("_lat_1"), F.col("_lat_2")))
     )
-    tail = phased.groupBy("track_id").agg(
-        F.max("seq").alias("_last_seq"),
-        F.max_by("timestamp", "seq").alias("_last_ts"),
-        F.max("_pos").alias("_last_pos"),
-    )
-    open_ = last_start.join(tail, "track_id").select(
-        "track_id",
-        F.col("_s.seq").alias("first_seq"),
-        F.col("_last_seq").alias("last_seq"),
-        F.col("_s.orbit_phase").alias("orbit_phase"),
-        (F.col("_last_pos") - F.col("_s.first_pos") + 1).alias("fixes"),
-        F.col("_s.start_timestamp").alias("start_timestamp"),
-        F.col("_last_ts").alias("end_timestamp"),
+    numbered = placed.withColumn("orbit_phase", phase).withColumn("_run", F.sum(changes.cast("int")).over(in_block))
+    return numbered.groupBy("track_id", BLOCK, "_run", "orbit_phase").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("fixes"),
+        F.min_by("timestamp", "seq").alias("start_timestamp"),
+        F.max_by("timestamp", "seq").alias("end_timestamp"),
+        F.max_by("latitude", "seq").alias("_end_latitude"),
+        F.max("_last").alias("_closes_block"),
     )
-    return closed.unionByName(open_)
 
 
 def orbit_period(positions: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
