@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackstream.operators.processed import monitor_view, process_fixes
 from trackstream.operators.statistics import window_statistics
+from trackstream.session import session_settings
 from trackstream.sources.fix_records import read_fix_stream
 from trackstream.streaming.sinks import write_console, write_json_stream
 
@@ -118,15 +119,22 @@ def run_fix_analysis(
     checkpoint_root: str | None = None,
     console: bool = True,
     max_files_per_trigger: int | None = None,
+    more_to_come: bool = False,
     **kwargs,
 ) -> FixAnalysis:
     """Process every file present in ``input_path`` (``availableNow``), then stop.
 
     Run it again on the same folders to pick up files landed since; give it
     new output and checkpoint folders to reprocess everything.
+
+    A run ends by writing the windows that its last files closed.  That moves
+    the limit for late rows one step ahead of where an uninterrupted run would
+    have it.  With ``more_to_come`` this step is left to the next run, so that
+    a job run in parts writes the same statistics as one run over everything.
     """
-    job = start_fix_analysis(spark, input_path, output_path, checkpoint_root, console,
-                             trigger={"availableNow": True}, max_files_per_trigger=max_files_per_trigger,
-                             **kwargs)
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(not more_to_come).lower()}):
+        job = start_fix_analysis(spark, input_path, output_path, checkpoint_root, console,
+                                 trigger={"availableNow": True}, max_files_per_trigger=max_files_per_trigger,
+                                 **kwargs)
     job.await_termination()
     return job
