@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import positions_df
 from trackstream.operators.track import enrich_track
-from trackstream.sources.fix_records import read_fix_files
+from trackstream.operators.processed import process_fixes
+from trackstream.sources.fix_records import read_fix_files, read_fix_stream
+from trackstream.streaming import monitoring
+from trackstream.streaming.collector import accepted_positions, start_collector
 from trackstream.streaming.pipeline import run_fix_analysis, start_fix_analysis
 from trackstream.streaming.sinks import SinkInUseError, write_json_stream
 from trackstream.streaming.state import enrich_track_stream
@@ -163,3 +166,72 @@ def test_fix_files_read_back_from_a_stream_sink_once_each(spark, tmp_dir):
     text = "".join(open(os.path.join(f"{tmp_dir}/out", n)).read() for n in os.listdir(f"{tmp_dir}/out")
                    if n.endswith(".json"))
     assert "null" not in text
+
+
+ONCE = {"availableNow": True}
+
+
+def test_a_run_in_parts_writes_the_statistics_of_one_run(spark, tmp_dir):
+    # The fix at 50 s is late only for a limit that moved ahead when the first part stopped.
+    deliveries, now = [[0, 30], [140], [50], [400]], time.time() - 100
+    for i, batch in enumerate(deliveries):
+        _land(f"{tmp_dir}/all", f"f{i}.json", [_fix(t) for t in batch], now + i)
+    whole = run_fix_analysis(spark, f"{tmp_dir}/all", f"{tmp_dir}/whole", console=False, max_files_per_trigger=1)
+    for part in (range(2), range(2, 4)):
+        for i in part:
+            _land(f"{tmp_dir}/in", f"f{i}.json", [_fix(t) for t in deliveries[i]], now + i)
+        job = run_fix_analysis(spark, f"{tmp_dir}/in", f"{tmp_dir}/parts", console=False, max_files_per_trigger=1,
+                               more_to_come=part.stop == 2)
+    assert _stats(spark, job) == _stats(spark, whole) == {"00": 3, "02": 1}
+
+
+def test_event_time_log_gives_the_watermark_after_each_batch(spark, tmp_dir):
+    now = time.time() - 100
+    for i, batch in enumerate([['{"latit'], [_fix(30)], [_fix(10)], [_fix(90), _fix(60)]]):
+        _land(f"{tmp_dir}/in", f"f{i}.json", batch, now + i)
+    processed = process_fixes(read_fix_stream(spark, f"{tmp_dir}/in", 1))
+    monitoring.start_event_time_log(processed, f"{tmp_dir}/log", f"{tmp_dir}/chk", trigger=ONCE).awaitTermination()
+    seconds = [F.unix_seconds(c) - BASE for c in ("max_event_time", "watermark")]
+    found = monitoring.watermarks(spark, f"{tmp_dir}/log").orderBy("batch").select("batch", *seconds).collect()
+    assert list(map(tuple, found)) == [(0, None, None), (1, 30, 20), (2, 30, 20), (3, 90, 80)]
+
+
+def test_late_rows_are_those_the_statistics_dropped(spark, tmp_dir):
+    now = time.time() - 100
+    for i, batch in enumerate([[0, 59], [130], [140], [20, 21], [300]]):
+        _land(f"{tmp_dir}/in", f"f{i}.json", [_fix(t) for t in batch], now + i)
+    job = run_fix_analysis(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", console=False, max_files_per_trigger=1)
+    processed = spark.read.schema("event_time timestamp").json(job.paths["processed"])
+    statistics = spark.read.schema("window_start timestamp, data_points long").json(job.paths["statistics"])
+    late = monitoring.late_rows(processed, statistics).collect()
+    dropped = sum(s["numRowsDroppedByWatermark"] for p in job.statistics.recentProgress for s in p["stateOperators"])
+    assert [(row.window_start.strftime("%M"), row.late_rows) for row in late] == [("00", 2)]
+    assert dropped >= 1
+
+
+def test_hemisphere_counts_keep_running(spark, tmp_dir):
+    now = time.time() - 100
+    for i, batch in enumerate([[_fix(0, 1.0, 1.0)], [_fix(1, 1.0, 1.0), _fix(2, -1.0, 1.0)]]):
+        _land(f"{tmp_dir}/in", f"f{i}.json", batch, now + i)
+    counts = monitoring.hemisphere_counts(process_fixes(read_fix_stream(spark, f"{tmp_dir}/in", 1)))
+    monitoring.write_versions(counts, f"{tmp_dir}/out", f"{tmp_dir}/chk", "counts", "complete", ONCE).awaitTermination()
+    latest = monitoring.latest_version(spark, f"{tmp_dir}/out")
+    assert sorted(map(tuple, latest.collect())) == [("North", "East", 2), ("South", "East", 1)]
+
+
+def test_collector_stream_lands_the_fixes_of_successful_polls(spark, tmp_dir):
+    def body(seq, message="success"):  # a made-up API response
+        place = {"latitude": str(seq * 0.5), "longitude": seq * 0.25}
+        return json.dumps({"message": message, "timestamp": 1000 + seq * 5, "iss_position": place})
+
+    rows = [(track, seq, body(seq, "failure" if seq == 3 else "success")) for track in (1, 2) for seq in range(1, 7)]
+    rows += [(1, 7, "<html>busy</html>"), (1, 6, body(6))]
+    payloads = spark.createDataFrame(rows, "track_id long, seq long, body string").withColumn(
+        "received_at", F.timestamp_seconds(F.col("seq") * 5 + 1001))
+    payloads.coalesce(1).write.parquet(f"{tmp_dir}/in")
+    stream = spark.readStream.schema(payloads.schema).parquet(f"{tmp_dir}/in")
+    start_collector(stream, f"{tmp_dir}/out", f"{tmp_dir}/chk", trigger=ONCE).awaitTermination()
+    want = enrich_track(accepted_positions(payloads))
+    got = spark.read.schema(want.schema).json(f"{tmp_dir}/out")
+    assert got.count() == 10
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
