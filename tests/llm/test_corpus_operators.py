@@ -121,6 +121,17 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert odd == Counter({(1, 1): 1, (2, 1): 2, (3, 3): 1, (4, 3): 1, (5, 3): 1, (None, None): 1, (6, 6): 1, (7, 6): 1, (8, 8): 1})
 
 
+def test_pasted_copies_are_near_duplicates(spark):
+    random.seed(6)
+    texts = []
+    for _ in range(20):
+        text = " ".join(f"w{random.randrange(5000)}" for _ in range(200))
+        texts += [text, " ".join([text] * 2), " ".join([text] * 10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {n: n - n % 3 for n in range(len(texts))}
+
+
 def edit_distance_within(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):

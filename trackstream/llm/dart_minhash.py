@@ -1,4 +1,4 @@
-"""Weighted minhash signatures by throwing darts.
+"""Minhash signatures, weighted where wanted, by throwing darts.
 
 Every element owns a strip of the plane as wide as its weight, on which darts
 fall at places that depend on the element alone.  A dart belongs to one
@@ -39,8 +39,8 @@ def unit(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(11)).astype(float) * 2.0**-53
 
 
-def shingles(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Set number, hash and count of each distinct run of ``width`` words, for texts laid end to end.
+def shingles(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Set number and hash of each distinct run of ``width`` words, for texts laid end to end.
 
     A text of fewer words is one run by itself.
     """
@@ -55,8 +55,8 @@ def shingles(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.nda
         sums += np.where(at < short[owner], mix(padded[start + at] + _STEP), np.uint64(0)) * _FACTORS[at % 5]
     # One number for set and run together, so that a single sort finds the repeats.
     marked = mix(sums) ^ mix(owner.astype(np.uint64) * _STEP + np.uint64(1))
-    _, index, counts = np.unique(marked, return_index=True, return_counts=True)
-    return owner[index], mix(sums[index]), counts
+    _, index = np.unique(marked, return_index=True)
+    return owner[index], mix(sums[index])
 
 
 def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, sets: int, size: int) -> np.ndarray:
@@ -89,11 +89,11 @@ def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, sets:
 
 
 def sign_texts(texts: list[np.ndarray], width: int, size: int = COORDINATES) -> np.ndarray:
-    """Signatures of texts given as arrays of word hashes; a run's weight is 1 plus the logarithm of its count."""
+    """Signatures of texts given as arrays of word hashes; a run counts once, however often the text repeats it."""
     lengths = np.array([len(words) for words in texts], np.int64)
     words = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64).view(np.uint64)
-    owner, element, counts = shingles(words, lengths, width)
-    return signatures(owner, element, 1 + np.log(counts), len(texts), size)
+    owner, element = shingles(words, lengths, width)
+    return signatures(owner, element, np.ones(len(owner)), len(texts), size)
 
 
 def chunks(lengths: list[int], size: int = COORDINATES) -> list[tuple[int, int]]:
