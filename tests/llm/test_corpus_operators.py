@@ -132,6 +132,27 @@ def test_pasted_copies_are_near_duplicates(spark):
     assert got == {n: n - n % 3 for n in range(len(texts))}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    random.seed(7)
+    template = [f"t{n}" for n in range(420)]
+
+    def own(words):
+        return [f"own{random.randrange(10**9)}" for _ in range(words)]
+
+    texts = []
+    for _ in range(150):
+        shared = own(8)
+        texts += [" ".join(template + shared + own(48)) for _ in range(2)]
+    for _ in range(300):
+        texts.append(" ".join(template + own(56)))
+    sets = [near_duplicates.shingle_set(text) for text in texts]
+    alike = [[len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for b in (a ^ 1, a ^ 2)] for a in range(300)]
+    assert all(pair >= 0.8 > other for pair, other in alike)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {n: n - n % 2 if n < 300 else n for n in range(600)}
+
+
 def edit_distance_within(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
