@@ -85,6 +85,14 @@ def test_repeated_lines_of_odd_rows(odd_docs):
     assert rows[3]["text"] is None and rows[6]["removed_ranges"] == [] and rows[7]["start"] == 1
 
 
+def test_repeated_passages_within_lines(spark):
+    passage = " ".join(f"Sentence {n} has just these few words in it." for n in range(7))
+    texts = [f"These are the opening words. {passage} More of it.", f"Another text starts here. {passage}\nNext line.", f"The third one starts so. {passage} The end."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["text"] for row in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "Another text starts here. \nNext line.", 2: "The third one starts so. The end."}
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 

@@ -1,29 +1,48 @@
-"""Removal of passages that were seen before, found by windows of three lines.
+"""Removal of passages that were seen before, found by windows of three sentence lines.
 
-Every run of three consecutive lines of a document is hashed.  A run that
-occurs more than once in the whole table is kept where it comes first, in the
-order of ``doc_id`` and line, and the lines that its later occurrences cover
+Lines are cut after each sentence, and long sentences after their clauses, so
+that a passage is found wherever in a paragraph it stands.  Every run of three
+consecutive sentence lines of a document is hashed.  A run that occurs more
+than once in the whole table is kept where it comes first, in the order of
+``doc_id`` and line, and the sentence lines that its later occurrences cover
 are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstream.functions.evaluation import with_columns_once
 from trackstream.llm.text import row_key, whole_text
 
 WINDOW_LINES = 3
+#: A sentence line ends with its line, with a sentence of 20 characters or more, or with a comma, semicolon or
+#: colon that stands 40 or more into its sentence.  Only the text just before a place decides, so equal passages
+#: are cut alike.  The blank at the end belongs to the line before; ``BARE_BREAK`` takes it away.
+SENTENCE_BREAK = (
+    r"(?<=\n)|(?<=[.!?]\s)(?=\S)(?<=[^.!?\n]{20}[.!?]\s)|(?<=[。！？])(?=\S)"
+    r"|(?<=[,;:]\s)(?=\S)(?<=[^.!?\n]{40}[,;:]\s)"
+)
+BARE_BREAK = (
+    r"\n|(?<=[.!?])\s(?=\S)(?<=[^.!?\n]{20}[.!?]\s)|(?<=[。！？])(?=\S)"
+    r"|(?<=[,;:])\s(?=\S)(?<=[^.!?\n]{40}[,;:]\s)"
+)
+
+
+def sentence_lines(text: Column) -> Column:
+    """The sentence lines of a text; put together they are the text again."""
+    return F.split(text, SENTENCE_BREAK)
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, row ``key``, first ``line`` (from 0) and ``hash`` of each run of three lines.
+    """``doc_id``, row ``key``, first ``line`` (from 0) and ``hash`` of each run of three sentence lines.
 
-    Runs of blank lines only are left out.
+    The blank or break after a sentence line doesn't count.  Runs of blank
+    lines only are left out.
     """
     text = whole_text("text")
-    lines = docs.select("doc_id", row_key("doc_id", text).alias("key"), F.split(text, "\n").alias("lines"))
+    lines = docs.select("doc_id", row_key("doc_id", text).alias("key"), F.split(text, BARE_BREAK).alias("lines"))
     runs = F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(0))
     window = F.arrays_zip(*[F.slice("lines", at + 1, runs).alias(f"l{at}") for at in range(WINDOW_LINES)])
     return (
@@ -71,25 +90,33 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated lines cut from ``text``.
 
-    Adds ``removed_ranges``: the ranges ``[start, stop)`` of line numbers that
-    were cut, empty for an untouched document.  All columns and rows are kept;
-    a text that only repeats earlier lines becomes empty.  A text of fewer than
-    three lines has no window and stays as it is, and a null text stays null.
+    Adds ``removed_ranges``: the ranges ``[start, stop)`` of sentence lines that
+    were cut, numbered from 0, empty for an untouched document.  All columns
+    and rows are kept; a text that only repeats earlier lines becomes empty.  A
+    text of fewer than three sentence lines has no window and stays as it is,
+    and a null text stays null.
     Null ids come before all others.  Exact repeats of a row are one document:
     they are cut alike and don't count as occurrences of each other.
     """
     keyed = docs.withColumn("_key", row_key("doc_id", whole_text("text")))
     ranges = repeated_ranges(docs).select(F.col("key").alias("_of"), F.col("ranges").alias("_ranges"))
     joined = keyed.join(ranges, keyed["_key"] == ranges["_of"], "left")
-    lines = F.when(F.col("_ranges").isNotNull(), F.split(keyed["text"], "\n"))
+    lines = F.when(F.col("_ranges").isNotNull(), sentence_lines(keyed["text"]))
     # The kept lines lie between the stop of one range and the start of the next, and after the last.
+    # A cut from within a line to its end leaves the line break.
     opens = "coalesce(get(_ranges, i - 1).stop, 0)"
+    breaks = "not endswith(get(_lines, r.start - 1), '\\n') and endswith(get(_lines, r.stop - 1), '\\n')"
     kept = F.expr(
         f"""concat(
-            flatten(transform(_ranges, (r, i) -> slice(_lines, {opens} + 1, r.start - {opens}))),
+            flatten(transform(_ranges, (r, i) -> concat(
+                slice(_lines, {opens} + 1, r.start - {opens}), if({breaks}, array('\\n'), array())))),
             slice(_lines, element_at(_ranges, -1).stop + 1, size(_lines)))"""
     )
-    text = F.when(F.col("_ranges").isNull(), keyed["text"]).otherwise(F.array_join(kept, "\n"))
+    joined_up = F.array_join(kept, "")
+    # Where the end of the text is cut, the break before it goes too.
+    to_end = F.expr("element_at(_ranges, -1).stop = size(_lines)")
+    shortened = F.when(to_end, F.regexp_replace(joined_up, r"\n\z", "")).otherwise(joined_up)
+    text = F.when(F.col("_ranges").isNull(), keyed["text"]).otherwise(shortened)
     cut = F.coalesce("_ranges", F.expr("cast(array() as array<struct<start: int, stop: int>>)"))
     return with_columns_once(joined, {"_lines": lines}).select(
         *[text.alias(name) if name == "text" else F.col(name) for name in docs.columns], cut.alias("removed_ranges")
