@@ -6,6 +6,8 @@ every row of its table.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from trackstream.llm import (
     contamination,
     fingerprints,
     main_text,
+    merkle_log,
     mixing,
     near_duplicates,
+    ngram_join,
     quality,
     repeated_lines,
+    spelling,
     toxicity,
     url_rules,
 )
@@ -108,3 +113,49 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in training order, sources interleaved by the square root of their size."""
     docs = read_table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing.flattened_shares(docs))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent form of every longer word of the documents that looks like a misspelling of it.
+
+    One run of letters in 31 loses a letter first, picked by a checksum, so that
+    known misspellings are among the words.
+    """
+    runs = spelling.letter_runs(read_table(spark, folder, "documents"))
+    checksum = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "word").cast("binary"))
+    at = (checksum % F.length("word")).cast("int")
+    cut = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
+    words = runs.select(F.when(checksum % 31 == 0, cut).otherwise(F.col("word")).alias("word"))
+    return spelling.spelling_roots(spelling.vocabulary(words))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs of all documents against one root, and whether copies with lower-cased text still pass.
+
+    A third of the ids, picked by a checksum, gets such a copy; the others are verified as they are.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select(
+        F.col("lang").alias("tree"),
+        "doc_id",
+        merkle_log.record_digest(*fields, F.col("text")).alias("node"),
+        F.when(tampered, merkle_log.record_digest(*fields, folded)).alias("candidate"),
+    )
+    proofs = merkle_log.prove_records(leaves)
+    folded_root = merkle_log.recomputed_root(F.coalesce("candidate", "node"), F.col("siblings"))
+    return proofs.select(
+        "doc_id",
+        F.col("node").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(merkle_log.proof_text(F.col("siblings")).cast("binary"), 256).alias("proof_sha256"),
+        folded_root.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share at least 85% of their four-word runs, as components."""
+    return ngram_join.linked_documents(read_table(spark, folder, "documents")).withColumnRenamed("n_ngrams", "n_shingles")
