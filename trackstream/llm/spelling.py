@@ -28,89 +28,98 @@ LEAST_WORDS = 2
 FREQUENCY_RATIO = 10
 #: Words that shape the upper trees, words that one task should search, and points in a leaf of its tree.
 SAMPLE_WORDS = 50_000
-TASK_WORDS = 10_000
-LEAF_WORDS = 16
+TASK_WORDS = 30_000
+LEAF_WORDS = 48
 #: Letters a-z have their own dimension, accented ones share the last six.
 DIMENSIONS = 32
+MOST_OF_A_LETTER = 100
 
 
 def letter_counts(codes: np.ndarray) -> np.ndarray:
-    """One row of counts for each row of code points."""
-    places = np.where(codes < 128, (codes - 97) % 26, 26 + codes % 6)
-    cells = np.arange(len(codes))[:, None] * DIMENSIONS + places
-    return np.bincount(cells.ravel(), minlength=len(codes) * DIMENSIONS).reshape(-1, DIMENSIONS).astype(np.int32)
+    """One column of letter counts for each row of code points; counts end at 100."""
+    places = np.where(codes < 128, (codes - np.uint8(97)) % 26, 26 + codes % 6)
+    cells = places.astype(np.int64) * len(codes) + np.arange(len(codes))[:, None]
+    counts = np.bincount(cells.ravel(), minlength=len(codes) * DIMENSIONS)
+    return np.minimum(counts, MOST_OF_A_LETTER).astype(np.int8).reshape(DIMENSIONS, -1)
 
 
 def code_points(words: list[str], length: int) -> np.ndarray:
     """One row of code points for each word of the given length."""
-    return np.array(words, dtype=f"U{length}").view(np.uint32).reshape(len(words), length).astype(np.int64)
+    return np.frombuffer("".join(words).encode("latin-1"), dtype=np.uint8).reshape(len(words), length)
 
 
 @dataclass
 class Node:
-    """A box of points; a leaf has ``members`` and a number, others have two parts."""
+    """A part of a tree: cut in two along an axis, or a leaf with members and the box that just holds them."""
 
-    low: np.ndarray
-    high: np.ndarray
-    members: np.ndarray | None = None
+    axis: int = -1
+    cut: int = 0
     parts: tuple[Node, Node] | None = None
     number: int = -1
+    members: np.ndarray | None = None
+    box: tuple[np.ndarray, np.ndarray] | None = None
 
 
-def grow_tree(points: np.ndarray, leaf_size: int, closed: bool) -> tuple[Node, list[Node]]:
-    """A k-d tree over ``points`` and its leaves.
-
-    Boxes hold just the points when ``closed``; else they also cover all space between
-    and around, so that other points have a leaf too.  Equal points stay in one leaf.
-    """
+def grow_tree(points: np.ndarray, leaf_size: int) -> tuple[Node, list[Node]]:
+    """A k-d tree over ``points`` (one a column) and its leaves.  Equal points stay in one leaf."""
     leaves: list[Node] = []
 
-    def grow(members: np.ndarray, low: np.ndarray, high: np.ndarray) -> Node:
-        own = points[members]
-        if closed and len(members):
-            low, high = own.min(axis=0), own.max(axis=0)
-        spread = own.var(axis=0) if len(members) > leaf_size else np.zeros(1)
+    def grow(members: np.ndarray) -> Node:
+        own = points[:, members]
+        spread = own.var(axis=1) if len(members) > leaf_size else np.zeros(1)
         if spread.max() == 0:
-            leaves.append(Node(low, high, members, number=len(leaves)))
+            box = (own.min(axis=1), own.max(axis=1)) if len(members) else None
+            leaves.append(Node(number=len(leaves), members=members, box=box))
             return leaves[-1]
         axis = int(spread.argmax())
-        values = own[:, axis]
-        cut = min(int(np.median(values)), int(values.max()) - 1)
-        below, above = high.copy(), low.copy()
-        below[axis], above[axis] = cut, cut + 1
-        parts = grow(members[values <= cut], low, below), grow(members[values > cut], above, high)
-        return Node(low, high, parts=parts)
+        cut = min(int(np.median(own[axis])), int(own[axis].max()) - 1)
+        return Node(axis, cut, (grow(members[own[axis] <= cut]), grow(members[own[axis] > cut])))
+
+    return grow(np.arange(points.shape[1])), leaves
 
-    space = np.zeros(DIMENSIONS, dtype=np.int32)
-    root = grow(np.arange(len(points)), space, np.full_like(space, np.iinfo(np.int32).max))
-    return root, leaves
 
+def reach_leaves(tree: Node, points: np.ndarray, up: int, down: int) -> Iterator[tuple[Node, np.ndarray]]:
+    """Leaves whose space has points at most ``up`` above and ``down`` below some of ``points``, with the numbers of those.
 
-def reach_leaves(node: Node, points: np.ndarray, up: int, down: int) -> Iterator[tuple[Node, np.ndarray]]:
-    """Leaves that hold points at most ``up`` above and ``down`` below some of ``points``, with the numbers of those."""
-    waiting = [(node, np.arange(len(points)))]
+    Only the distance along the axis of a cut changes from a node to its parts, so it is carried along.
+    """
+    everyone = np.arange(points.shape[1])
+    nothing = np.zeros(len(everyone), dtype=np.int8)
+    waiting = [(tree, everyone, nothing, nothing, {})]
     while waiting:
-        node, asking = waiting.pop()
-        own = points[asking]
-        rises = np.maximum(node.low - own, 0).sum(axis=1)
-        falls = np.maximum(own - node.high, 0).sum(axis=1)
-        asking = asking[(rises <= up) & (falls <= down)]
-        if len(asking) == 0:
-            continue
+        node, asking, rises, falls, bounds = waiting.pop()
         if node.parts is None:
             yield node, asking
-        else:
-            waiting += [(part, asking) for part in node.parts]
+            continue
+        values = points[node.axis][asking]
+        low, high = bounds.get(node.axis, (0, MOST_OF_A_LETTER))
+        to_low = falls + np.maximum(values - node.cut, 0) - np.maximum(values - high, 0)
+        to_high = rises + np.maximum(node.cut + 1 - values, 0) - np.maximum(low - values, 0)
+        near_low, near_high = to_low <= down, to_high <= up
+        for part, near, far_up, far_down, span in (
+            (node.parts[0], near_low, rises, to_low, (low, node.cut)),
+            (node.parts[1], near_high, to_high, falls, (node.cut + 1, high)),
+        ):
+            if near.any():
+                waiting.append((part, asking[near], far_up[near], far_down[near], {**bounds, node.axis: span}))
+
+
+def near_box(points: np.ndarray, box: tuple[np.ndarray, np.ndarray], up: int, down: int) -> np.ndarray:
+    """Which ``points`` have a box at most ``up`` above and ``down`` below them."""
+    low, high = box
+    rises = np.maximum(low[:, None] - points, 0).sum(axis=0, dtype=np.int16)
+    return (rises <= up) & (np.maximum(points - high[:, None], 0).sum(axis=0, dtype=np.int16) <= down)
 
 
 def one_edit_apart(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Whether words of code points (one a row) differ by exactly one inserted, deleted or replaced letter."""
     if ours.shape[1] == theirs.shape[1]:
-        return (ours != theirs).sum(axis=1) == 1
+        return np.count_nonzero(ours != theirs, axis=1) == 1
     shorter, longer = (ours, theirs) if ours.shape[1] < theirs.shape[1] else (theirs, ours)
-    front = np.logical_and.accumulate(shorter == longer[:, :-1], axis=1).sum(axis=1)
-    back = np.logical_and.accumulate((shorter == longer[:, 1:])[:, ::-1], axis=1).sum(axis=1)
-    return front + back >= shorter.shape[1]
+    # The words agree up to some place, and behind it with a shift of one.
+    front = np.logical_and.accumulate(shorter == longer[:, :-1], axis=1)
+    back = np.logical_and.accumulate((shorter == longer[:, 1:])[:, ::-1], axis=1)
+    return np.count_nonzero(front, axis=1) + np.count_nonzero(back, axis=1) >= shorter.shape[1]
 
 
 #: How a word's letter counts may differ from those of a near word that is shorter, as long, or longer: up, down.
@@ -119,26 +128,36 @@ REACH = {-1: (0, 1), 0: (1, 1), 1: (1, 0)}
 
 def near_words(block: pd.DataFrame) -> pd.DataFrame:
     """For the asking words of a block: how many of its other words are near, and the most frequent of these."""
-    points, asking = block[~block["asks"]], block[block["asks"]]
-    found = []
-    if len(points) and len(asking):
-        length = int(points["length"].iloc[0])
-        words, counts = points["word"].to_numpy(), points["n"].to_numpy()
-        codes = code_points(list(words), length)
-        vectors = letter_counts(codes)
-        tree, _ = grow_tree(vectors, LEAF_WORDS, closed=True)
-        for own_length, group in asking.groupby("length"):
-            own_words = group["word"].to_numpy()
-            own_codes = code_points(list(own_words), int(own_length))
-            up, down = REACH[length - int(own_length)]
-            for leaf, askers in reach_leaves(tree, letter_counts(own_codes), up, down):
-                a, b = np.repeat(askers, len(leaf.members)), np.tile(leaf.members, len(askers))
-                near = one_edit_apart(own_codes[a], codes[b])
-                found.append(pd.DataFrame({"word": own_words[a[near]], "near": words[b[near]], "n": counts[b[near]]}))
-    pairs = pd.concat(found) if found else pd.DataFrame({"word": [], "near": [], "n": []})
-    ordered = pairs.sort_values(["word", "n", "near"], ascending=[True, False, True])
-    best = ordered.groupby("word", as_index=False).agg(n_near=("near", "size"), form=("near", "first"), form_n=("n", "first"))
-    return best.astype({"word": object, "form": object})
+    points, asking = block[~block["asks"]].sort_values("word"), block[block["asks"]]
+    askers, near = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    if len(points):
+        length = int(points["cell_length"].iloc[0])
+        codes = code_points(list(points["word"]), length)
+        tree, _ = grow_tree(letter_counts(codes), LEAF_WORDS)
+        for own_length, rows in asking.reset_index().groupby(asking["word"].str.len().to_numpy()).indices.items():
+            own_codes = code_points(list(asking["word"].iloc[rows]), own_length)
+            own_points = letter_counts(own_codes)
+            up, down = REACH[length - own_length]
+            for leaf, reaching in reach_leaves(tree, own_points, up, down):
+                reaching = reaching[near_box(own_points[:, reaching], leaf.box, up, down)]
+                a, b = np.repeat(reaching, len(leaf.members)), np.tile(leaf.members, len(reaching))
+                found = np.flatnonzero(one_edit_apart(own_codes[a], codes[b]))
+                askers.append(rows[a[found]])
+                near.append(b[found])
+    askers, near = np.concatenate(askers), np.concatenate(near)
+    counts = points["n"].to_numpy()
+    # The points are in code-point order, so the smaller of two equally frequent words comes first.
+    order = np.lexsort((near, -counts[near], askers))
+    asked, first, sizes = np.unique(askers[order], return_index=True, return_counts=True)
+    best = near[order][first]
+    return pd.DataFrame(
+        {
+            "word": asking["word"].to_numpy(dtype=object)[asked],
+            "n_near": sizes,
+            "form": points["word"].to_numpy(dtype=object)[best],
+            "form_n": counts[best],
+        }
+    ).astype({"word": object, "form": object})
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -160,38 +179,44 @@ class Dealer:
     def __init__(self, sample: list[str], words: int):
         """``sample`` shapes the upper trees of all ``words``; lengths that it lacks have one cell."""
         share = len(sample) / max(words, 1)
-        self.trees: dict[int, tuple[Node, list[int]]] = {}
-        for length, group in pd.Series(sample, dtype=object).groupby(pd.Series(sample, dtype=object).str.len()):
-            vectors = letter_counts(code_points(list(group), length))
-            tree, leaves = grow_tree(vectors, max(int(TASK_WORDS * share), 1), closed=False)
+        names = pd.Series(sample, dtype=object)
+        self.trees: dict[int, tuple[Node, np.ndarray]] = {}
+        for length, group in names.groupby(names.str.len()):
+            tree, leaves = grow_tree(letter_counts(code_points(list(group), length)), max(int(TASK_WORDS * share), 1))
             # Words of equal letters can't be parted by their points; a large group of them is parted by a hash.
-            self.trees[length] = tree, [int(len(leaf.members) // (2 * TASK_WORDS * share)) + 1 for leaf in leaves]
-
-    def tree(self, length: int) -> tuple[Node, list[int]]:
-        if length not in self.trees:
-            self.trees[length] = grow_tree(np.zeros((0, DIMENSIONS), dtype=np.int32), 1, closed=False)[0], [1]
-        return self.trees[length]
+            parts = np.array([len(leaf.members) // (2 * TASK_WORDS * share) + 1 for leaf in leaves], dtype=np.int64)
+            self.trees[length] = tree, parts
 
     def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, group in batch.groupby(batch["word"].str.len()):
-                vectors = letter_counts(code_points(list(group["word"]), length))
-                dealt = group.assign(length=length, part=pd.util.hash_array(group["word"].to_numpy(), categorize=False) >> 1)
+            names = batch["word"].to_numpy(dtype=object)
+            hashes = (pd.util.hash_array(names, categorize=False) >> 1).astype(np.int64)
+            dealt = []
+            for length, rows in batch.groupby(batch["word"].str.len().to_numpy()).indices.items():
+                points = letter_counts(code_points(list(names[rows]), length))
+                dealt.append(self._cells(rows, points, length, 0, 0, hashes, asks=False))
                 for other in (length - 1, length, length + 1):
                     if other >= LEAST_LETTERS:
-                        yield from self._blocks(dealt, vectors, other, *REACH[other - length], asks=True)
-                yield from self._blocks(dealt, vectors, length, 0, 0, asks=False)
-
-    def _blocks(self, dealt, vectors, length: int, up: int, down: int, asks: bool) -> Iterator[pd.DataFrame]:
-        tree, parts = self.tree(length)
-        for leaf, members in reach_leaves(tree, vectors, up, down):
-            count = parts[leaf.number]
-            own = dealt.iloc[members]
-            for other in range(count):
-                part = own["part"] % count
-                pair = other * count + part if asks else part * count + other
-                found = own.drop(columns="part").assign(block=f"{length}-{leaf.number}-" + pair.astype(str), asks=asks)
-                yield found.astype({"word": object, "block": object})
+                        dealt.append(self._cells(rows, points, other, *REACH[other - length], hashes, asks=True))
+            if dealt:
+                rows, *places = (np.concatenate(values) for values in zip(*dealt, strict=True))
+                frame = pd.DataFrame(dict(zip(("cell_length", "cell", "pair", "asks"), places, strict=True)))
+                frame.insert(0, "n", batch["n"].to_numpy()[rows])
+                frame.insert(0, "word", pd.Series(names[rows], dtype=object))
+                yield frame
+
+    def _cells(self, rows, points, length: int, up: int, down: int, hashes, asks: bool) -> tuple[np.ndarray, ...]:
+        """Rows of a batch, and the blocks of one tree in which they ask or are asked for."""
+        tree, parts = self.trees.get(length, (Node(number=0), np.ones(1, dtype=np.int64)))
+        reached = list(reach_leaves(tree, points, up, down))
+        found = rows[np.concatenate([members for _, members in reached])]
+        cells = np.repeat([leaf.number for leaf, _ in reached], [len(members) for _, members in reached])
+        copies = parts[cells]
+        other = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        found, cells, copies = (np.repeat(values, copies) for values in (found, cells, copies))
+        own = hashes[found] % copies
+        pair = own * copies + other if asks else other * copies + own
+        return found, np.full(len(found), length), cells, pair, np.full(len(found), asks)
 
 
 def nearest_forms(words: DataFrame) -> DataFrame:
@@ -199,10 +224,11 @@ def nearest_forms(words: DataFrame) -> DataFrame:
 
     ``form`` is the most frequent near word; of equally frequent ones, the first in code-point order.
     """
-    sample = words.orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).toPandas()
-    dealer = Dealer(list(sample["word"]), words.count())
-    blocks = words.mapInPandas(dealer, "word string, n bigint, length int, block string, asks boolean")
-    found = blocks.groupBy("block").applyInPandas(near_words, "word string, n_near bigint, form string, form_n bigint")
+    count = words.count()
+    sample = words.where(F.pmod(F.xxhash64("word"), F.lit(max(count, 1))) < SAMPLE_WORDS).select("word").toPandas()
+    dealer = Dealer(list(sample["word"]), count)
+    blocks = words.mapInPandas(dealer, "word string, n bigint, cell_length int, cell int, pair int, asks boolean")
+    found = blocks.groupBy("cell_length", "cell", "pair").applyInPandas(near_words, "word string, n_near bigint, form string, form_n bigint")
     best = F.min(F.struct((-F.col("form_n")).alias("order"), "form"))
     return (
         found.groupBy("word")
