@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackstream.functions.evaluation import with_columns_once
-from trackstream.llm.text import row_key, whole_text
+from trackstream.llm.text import whole_text
+from trackstream.session import ensure_checkpoint_dir
 
 WINDOW_LINES = 3
 #: A sentence line ends with its line, with a sentence of 20 characters or more, or with a comma, semicolon or
@@ -36,19 +37,21 @@ def sentence_lines(text: Column) -> Column:
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, row ``key``, first ``line`` (from 0) and ``hash`` of each run of three sentence lines.
+    """``doc_id``, ``key`` of the row, first ``line`` (from 0) and ``hash`` of each run of three sentence lines.
 
     The blank or break after a sentence line doesn't count.  Runs of blank
-    lines only are left out.
+    lines only are left out.  Keys and hashes are single numbers: windows are by
+    far the most rows that are shuffled.
     """
     text = whole_text("text")
-    lines = docs.select("doc_id", row_key("doc_id", text).alias("key"), F.split(text, BARE_BREAK).alias("lines"))
+    hashes = F.transform(F.split(text, BARE_BREAK), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)))
+    lines = with_columns_once(docs.select("doc_id", "text"), {"key": F.xxhash64("doc_id", text), "lines": hashes})
     runs = F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(0))
     window = F.arrays_zip(*[F.slice("lines", at + 1, runs).alias(f"l{at}") for at in range(WINDOW_LINES)])
     return (
         lines.select("doc_id", "key", F.posexplode(window).alias("line", "window"))
-        .where("trim(concat(window.l0, window.l1, window.l2)) != ''")
-        .select("doc_id", "key", "line", row_key("window").alias("hash"))
+        .where("coalesce(window.l0, window.l1, window.l2) is not null")
+        .select("doc_id", "key", "line", F.xxhash64("window").alias("hash"))
     )
 
 
@@ -58,14 +61,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     An occurrence that overlaps the first one in the same document only
     covers the lines after it, so the first one stays whole.
     """
-    windows = line_windows(docs)
+    ensure_checkpoint_dir(docs.sparkSession)
+    seen_again = line_windows(docs).groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    windows = line_windows(docs).join(seen_again, "hash").checkpoint()
     place = F.struct("doc_id", "key", "line")
-    first = (
-        windows.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
-        .select(F.col("hash").alias("seen"), "first")
-    )
+    first = windows.groupBy("hash").agg(F.min(place).alias("first")).select(F.col("hash").alias("seen"), "first")
     after_first = F.when(F.col("key") == F.col("first.key"), F.col("first.line") + WINDOW_LINES).otherwise(0)
     covered = (
         windows.join(first, windows.hash == first.seen)
@@ -98,7 +98,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Null ids come before all others.  Exact repeats of a row are one document:
     they are cut alike and don't count as occurrences of each other.
     """
-    keyed = docs.withColumn("_key", row_key("doc_id", whole_text("text")))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", whole_text("text")))
     ranges = repeated_ranges(docs).select(F.col("key").alias("_of"), F.col("ranges").alias("_ranges"))
     joined = keyed.join(ranges, keyed["_key"] == ranges["_of"], "left")
     lines = F.when(F.col("_ranges").isNotNull(), sentence_lines(keyed["text"]))
