@@ -1,5 +1,6 @@
 import pyspark.sql.functions as F
 
+import pytest
 from trackstream.operators.validation import classify_fix_lines, fix_line_report
 from trackstream.sources.fix_records import parse_fix_lines, read_fix_files
 
@@ -56,3 +57,17 @@ def test_number_in_text_field_and_float_timestamp_are_bad_values(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     assert [r.bad_values for r in classify_fix_lines(lines).orderBy("line_no").collect()] == [True, True]
     assert classify_fix_lines(lines).where(F.col("six_field")).count() == 1
+
+
+@pytest.mark.parametrize("line", [
+    '{"latitude": 1.5}]', '{"latitude": 1.5}] trailing', "{'latitude': 1.5}", '{"latitude": 1.5},{"_end": 1}',
+    '{"latitude": 1.5} trailing', '{"latitude": 1.5}{"latitude": 1.5}', '[{"latitude": 1.5}]',
+])
+def test_a_line_that_is_not_one_object_is_no_record(spark, tmp_dir, line):
+    lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no int, line string")
+    assert parse_fix_lines(lines).first().latitude is None
+    assert classify_fix_lines(lines).first().line_status == "malformed"
+    assert parse_fix_lines(lines, drop_malformed=True).count() == 0
+    with open(f"{tmp_dir}/f.json", "w") as file:
+        file.write(line + "\n")
+    assert read_fix_files(spark, tmp_dir).first().latitude is None

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+
+END = "_end"
 
 
 def json_items(text: Column, schema: StructType) -> Column:
-    """The text read as the inside of a JSON array; null if that isn't valid JSON."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+    """The text read as the start of a JSON array that ends with a marker; null if that isn't valid JSON."""
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+    return F.from_json(marked, ArrayType(StructType([*schema.fields, StructField(END, IntegerType())])), {"allowSingleQuotes": "false"})
 
 
 def only_object(items: Column) -> Column:
-    """The record if there is exactly one and it is an object.
+    """The record if there is exactly one before the marker and it is an object.
 
     Text after an object, two objects in a row, arrays, scalars and truncated
-    text all give null.
+    text all give null: the marker is missing or isn't second.
     """
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    return F.when((F.size(items) == 2) & (F.get(items, F.lit(1))[END] == 1), F.get(items, F.lit(0)))
 
 
 def json_type(text: Column, field: str) -> Column:

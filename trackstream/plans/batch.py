@@ -11,20 +11,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StructType
 
 from trackstream.functions import labels
 from trackstream.functions.geo import PARIS, landmark_distance_km
+from trackstream.functions.records import json_items, only_object
 from trackstream.functions.timefmt import epoch_seconds_to_instant, utc_date
 from trackstream.operators import approximate, crew, fleet, landmarks, proximity, reports, validation
+from trackstream.operators.backfill import complete_older_records
 from trackstream.operators.forecast import forecast_backtest as score_forecast
 from trackstream.operators.forecast import forecast_next_position
+from trackstream.operators.minutes import minute_positions
 from trackstream.operators.processed import monitor_view, process_fixes, round_measures, with_event_time
 from trackstream.operators.statistics import window_counts, window_statistics
 from trackstream.operators.track import enrich_track, number_fixes, previous_fix
 from trackstream.schemas import RAW_FIX_SCHEMA
 from trackstream.session import ensure_checkpoint_dir, scratch_dir
 from trackstream.sinks.files import export_processed_fixes, land_fixes
+from trackstream.sinks.fix_store import FixStore
 from trackstream.sources.fix_records import is_blank, parse_fix_lines, read_fix_files
 from trackstream.sources.payloads import decode_crew, decode_positions, keep_success, stamp_ingest
 from trackstream.sources.tables import read_table
@@ -277,7 +281,8 @@ def landed_file_delay(spark: SparkSession, folder: str) -> DataFrame:
     and simply have no timestamp.
     """
     lines = read_table(spark, folder, "fix_lines")
-    ts = F.when(~is_blank(F.col("line")), F.from_json(F.col("line"), RAW_FIX_SCHEMA)["timestamp"])
+    items = json_items(F.col("line"), StructType([RAW_FIX_SCHEMA["timestamp"]]))
+    ts = F.when(~is_blank(F.col("line")), only_object(items)["timestamp"])
     per_file = lines.groupBy("file_name").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(ts).alias("records"),
@@ -406,3 +411,37 @@ def processed_fix_export(spark: SparkSession, folder: str, export: str | None =
     export_processed_fixes(out, target)
     schema = out.schema
     return spark.read.schema(schema).json(target).select(*out.columns)
+
+
+# ------------------------------------------------- store, common clock and older records
+
+#: Loads in which the deliveries are put into the store.
+STORE_LOADS = 4
+
+
+def processed_fix_store(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load the landed lines into a lasting store, deliveries in order of landing, and read it."""
+    lines = read_table(spark, folder, "fix_lines")
+    store = FixStore(spark, path or scratch_dir(spark, "fix-store"))
+    landed = F.unix_micros("landed_at")
+    shares = [load / STORE_LOADS for load in range(1, STORE_LOADS)]
+    cuts = sorted(set(lines.select(F.percentile_approx(landed, shares)).first()[0] or []))
+    load = F.lit(0)
+    for cut in cuts:
+        load = load + (landed > cut).cast("int")
+    for number in range(len(cuts) + 1):
+        store.load(lines.where(load == number))
+    return store.read()
+
+
+def track_minute_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every track was at each whole minute."""
+    return minute_positions(positions(spark, folder))
+
+
+def older_record_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Landed records with distance and phase filled in, written as JSON to a new folder and read back."""
+    completed = complete_older_records(read_table(spark, folder, "fix_lines"))
+    path = target or scratch_dir(spark, "completed-records")
+    completed.write.json(path)
+    return spark.read.schema(completed.schema).json(path)

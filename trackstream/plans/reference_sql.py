@@ -480,3 +480,75 @@ free AS (SELECT *, minute - row_number() OVER (PARTITION BY object_kind ORDER BY
 SELECT object_kind, to_timestamp(min(minute) * 60) AS gap_start, to_timestamp((max(minute) + 1) * 60) AS gap_end,
   count(*) AS minutes
 FROM free GROUP BY object_kind, stretch"""
+
+
+PROCESSED_FIX_STORE_SQL = "WITH" + PROCESSED_CTE + f""",
+named AS (
+  SELECT *, TRY_CAST(regexp_extract(file_name, '^raw/run-([0-9]+)/', 1) AS BIGINT) AS track_id FROM processed
+),
+newest AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY track_id, timestamp ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS place
+  FROM named WHERE track_id IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT track_id, {PROCESSED_COLUMNS} FROM newest WHERE place = 1"""
+
+
+def _between(axis: str) -> str:
+    """One coordinate of the point on the great circle between two unit vectors ``p`` and ``q``."""
+    return f"(sin((1 - share) * angle) * p{axis} + sin(share * angle) * q{axis}) / sin(angle)"
+
+
+TRACK_MINUTE_POSITIONS_SQL = f"""
+WITH fixes AS (
+  SELECT track_id, timestamp, arg_min(latitude, seq) AS latitude, arg_min(longitude, seq) AS longitude
+  FROM track_positions WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL
+),
+steps AS (
+  SELECT *, lag(timestamp) OVER w AS t0, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0
+  FROM fixes WINDOW w AS (PARTITION BY track_id ORDER BY timestamp)
+),
+inner_minutes AS (
+  SELECT *, unnest(range((t0 // 60 + 1) * 60, timestamp, 60)) AS instant FROM steps WHERE timestamp - t0 <= 300
+),
+vectors AS (
+  SELECT *, (instant - t0)::DOUBLE / (timestamp - t0) AS share,
+    cos(lat0 * {DEG}) * cos(lon0 * {DEG}) AS px, cos(lat0 * {DEG}) * sin(lon0 * {DEG}) AS py, sin(lat0 * {DEG}) AS pz,
+    cos(latitude * {DEG}) * cos(longitude * {DEG}) AS qx, cos(latitude * {DEG}) * sin(longitude * {DEG}) AS qy,
+    sin(latitude * {DEG}) AS qz
+  FROM inner_minutes
+),
+angles AS (
+  SELECT *, 2 * asin(least(sqrt((qx - px) ** 2 + (qy - py) ** 2 + (qz - pz) ** 2) / 2, 1.0::DOUBLE)) AS angle FROM vectors
+),
+points AS (
+  SELECT *, CASE WHEN angle = 0 THEN px ELSE {_between('x')} END AS x, CASE WHEN angle = 0 THEN py ELSE {_between('y')} END AS y,
+    CASE WHEN angle = 0 THEN pz ELSE {_between('z')} END AS z
+  FROM angles
+)
+SELECT track_id, to_timestamp(instant) AS minute, atan2(z, sqrt(x * x + y * y)) / {DEG} AS latitude,
+  atan2(y, x) / {DEG} AS longitude, timestamp - t0 AS gap_s FROM points
+UNION ALL
+SELECT track_id, to_timestamp(timestamp), latitude, longitude, 0 FROM fixes WHERE timestamp % 60 = 0"""
+
+OLDER_RECORD_BACKFILL_SQL = "WITH" + PARSED_LINES_CTE + f""",
+records AS (
+  SELECT DISTINCT file_name, line_no, line, {RAW_COLUMNS}, regexp_extract(file_name, '^(.*)/', 1) AS run,
+    TRY_CAST(regexp_extract(file_name, '([0-9]+)\\.json$', 1) AS BIGINT) AS number
+  FROM parsed WHERE json_type(j) = 'OBJECT'
+),
+earlier AS (
+  SELECT *, last_value(latitude IGNORE NULLS) OVER (
+    PARTITION BY run ORDER BY number, file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM records
+),
+phases AS (
+  SELECT *, CASE WHEN latitude IS NULL THEN NULL WHEN before IS NULL THEN 'UNKNOWN'
+    WHEN latitude > before THEN 'ASCENDING' ELSE 'DESCENDING' END AS phase
+  FROM earlier
+)
+SELECT file_name, line_no, latitude, longitude, timestamp, fetch_time, altitude_km, velocity_km_s,
+  coalesce(distance_to_paris_km,
+    round_even({haversine(LANDMARK_LAT, LANDMARK_LON, 'latitude', 'longitude')}, 2)) AS distance_to_paris_km,
+  coalesce(orbit_phase, first_value(phase) OVER (PARTITION BY file_name, line ORDER BY line_no)) AS orbit_phase
+FROM phases"""

@@ -28,15 +28,20 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_LINE)
 
 
-def parse_fix_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_fix_lines(
+    lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, drop_malformed: bool = False
+) -> DataFrame:
     """Parse a column of JSON text lines into the eight raw fix fields.
 
     ``keep`` names input columns carried in front of the parsed fields (for
-    instance ``file_name``).  Blank lines are dropped.
+    instance ``file_name``).  Blank lines are dropped, and with ``drop_malformed``
+    those that aren't one JSON object.
     """
     keep = keep or []
     line = F.col(line_col)
     parsed = with_columns_once(lines.where(~is_blank(line)), {"_items": json_items(line, RAW_FIX_SCHEMA)})
+    if drop_malformed:
+        parsed = parsed.where(only_object(F.col("_items")).isNotNull())
     return parsed.select(*keep, *[_field_value(line, field).alias(field.name) for field in RAW_FIX_SCHEMA.fields])
 
 

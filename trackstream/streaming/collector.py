@@ -40,13 +40,17 @@ def start_collector(
     checkpoint_root: str,
     query_name: str = "collected_fixes",
     trigger: dict | None = None,
+    columns: list[str] | None = None,
 ) -> StreamingQuery:
     """Land the collected fixes as JSON under ``output_path``, with checkpoint ``<checkpoint_root>/<query_name>``.
 
+    ``columns`` limits the landed fields, by default to all of ``COLLECTED_COLUMNS``.
+
     Each task holds a track's share of one micro-batch, so limit the source's
     files or bytes per trigger where one track may send very many rows.
     """
-    return write_json_stream(collected_fixes(payloads), output_path, checkpoint_root, query_name, trigger=trigger)
+    landed = collected_fixes(payloads).select(*(columns or COLLECTED_COLUMNS))
+    return write_json_stream(landed, output_path, checkpoint_root, query_name, trigger=trigger)
 
 
 def track_statistics_stream(positions: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW_SIZE) -> DataFrame:
