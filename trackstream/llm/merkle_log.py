@@ -99,8 +99,8 @@ def _build_block(tier: int):
         first = block.iloc[0]
         levels = min(max(tree_levels(int(first["size"])) - tier * BLOCK_LEVELS, 0), BLOCK_LEVELS)
         log = append_nodes(list(block["node"]), levels)
-        row = (first["tree"], first["block"], first["size"], len(block), levels, log, log[-1])
-        return pd.DataFrame([row], columns=["tree", "block", "size", "leaves", "levels", "log", "top"])
+        row = (first["tree"], first["block"], first["rank"], first["size"], len(block), levels, log, log[-1])
+        return pd.DataFrame([row], columns=["tree", "block", "start", "size", "leaves", "levels", "log", "top"])
 
     return build
 
@@ -110,7 +110,7 @@ def _leaf_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for blocks in batches:
         for block in blocks.itertuples():
             found = [
-                (block.tree, block.block * FAN_OUT**BLOCK_LEVELS + leaf, [*sibling_path(block.log, leaf, block.leaves, block.levels), *_dicts(block.path)])
+                (block.tree, block.start + leaf, [*sibling_path(block.log, leaf, block.leaves, block.levels), *_dicts(block.path)])
                 for leaf in range(block.leaves)
             ]
             yield pd.DataFrame(found, columns=["tree", "rank", "path"])
@@ -124,7 +124,7 @@ def _prove_block(leaves: pd.DataFrame, logs: pd.DataFrame) -> pd.DataFrame:
     """Give the leaves of one block their siblings."""
     block = next(logs.itertuples())
     upper = _dicts(block.path)
-    offsets = leaves["rank"] - block.block * FAN_OUT**BLOCK_LEVELS
+    offsets = leaves["rank"] - block.start
     paths = [[*sibling_path(block.log, int(leaf), block.leaves, block.levels), *upper] for leaf in offsets]
     return leaves[["tree", "doc_id", "node", "candidate"]].assign(siblings=paths)
 
@@ -154,9 +154,9 @@ def numbered(leaves: DataFrame, *order: str) -> DataFrame:
 def append_logs(leaves: DataFrame) -> list[DataFrame]:
     """The logs of all blocks over ``leaves(tree, rank, size, node)``, one table for each tier, the lowest first.
 
-    Every row is one block: ``tree``, ``block``, ``leaves``, ``levels``, its ``log`` and the ``top`` node.
+    Every row is one block: ``tree``, ``block``, the rank of its first leaf (``start``), ``leaves``, ``levels``, its ``log`` and the ``top`` node.
     """
-    schema = "tree string, block bigint, size bigint, leaves int, levels int, log array<string>, top string"
+    schema = "tree string, block bigint, start bigint, size bigint, leaves int, levels int, log array<string>, top string"
     height = tree_levels(leaves.agg(F.max("size")).first()[0] or 0)
     tiers = []
     for tier in range(max(-(-height // BLOCK_LEVELS), 1)):
@@ -211,7 +211,7 @@ def prove_records(leaves: DataFrame) -> DataFrame:
         .select(F.col("name").alias("tree"), F.col("node").alias("subroot"), "root", "path")
         .checkpoint()
     )
-    blocks = _paths_down(tiers, trees.select("tree", "path")).select(F.col("tree").alias("of"), F.col("block").alias("part"), "block", "leaves", "levels", "log", "path")
+    blocks = _paths_down(tiers, trees.select("tree", "path")).select(F.col("tree").alias("of"), F.col("block").alias("part"), "start", "leaves", "levels", "log", "path")
     in_block = ranked.withColumn("block", F.floor(F.col("rank") / FAN_OUT**BLOCK_LEVELS))
     proved = (
         in_block.groupBy("tree", "block")
