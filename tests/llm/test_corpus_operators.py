@@ -235,12 +235,29 @@ def test_links_are_read_from_pages(spark):
          'paragraph of the story.</p></div><div id=comments><p>First! I like it very much indeed.</p></div>',
          "A long paragraph of the story itself. Another long paragraph of the story."),
         ("<main><aside>no</aside><form>no<p>no</form><script>var a='<p>no</p>'</script><p>yes<br>yes</main>", "yes yes"),
+        ('<article class="post comments-open has-sidebar"><p>All of it.</article><div class="post-comments">Me too!</div>', "All of it."),
     ],
 )
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+def test_ratios_choose_the_main_text():
+    """Nothing here is marked as an article or as furniture; the page is made up for the test."""
+    links = "".join(f"<li><a href=/{n}><b>go</b></a></li>" for n in range(12))
+    story = ["A heading", *("One more sentence of a long story, " * 9 + f"part {n}." for n in range(5)), "A short line.", "The long ending of it all. " * 9]
+    html = f"<ul>{links}</ul><div>{''.join(f'<p>{part}</p>' for part in story)}</div><ul>{links}</ul>"
+    found = main_text.main_text(html)
+    whole = " ".join(" ".join(story).split())
+    assert whole in found and len(found) < len(whole) + 20
+    assert main_text.main_text("<p>word</p>" * 50_000).count("word") == 50_000
+
+
+def test_main_text_of_null_pages(spark):
+    pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
+    assert [row[0] for row in pages.select(main_text.main_text_column(F.col("html"))).collect()] == ["", "", "a"]
+
+
 def test_token_counts_round_trip(spark, tmp_path):
     import numpy as np
 

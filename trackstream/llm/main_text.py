@@ -1,11 +1,13 @@
 """Main text of web pages by text-to-tag ratios.
 
 A page is read as a stream of parser events and cut into lines, one for each
-block element.  A line's ratio is its number of characters for each tag in it.
+block element.  A line's ratio is its number of characters for each tag in it,
+on a logarithmic scale, so that one long paragraph doesn't outweigh the page.
 The ratios are smoothed with a Gaussian along the page and split by a
-threshold into content and the rest.  The element that holds the content lines
-is the article, and its lines are the main text, short ones included; parts
-that are marked as page furniture are left out wherever they stand.
+threshold into content and the rest.  The main text runs from the first
+content line to the last, with the short lines between them; what lies before
+or after is menus, notices and the like.  Parts that are marked as page
+furniture are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -21,10 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Width of the smoothing, in lines, and the share of the page's mean ratio from which a line is content.
-SPREAD = 1.0
-THRESHOLD = 0.5
-#: The smallest element with this share of the content characters is taken for the article.
-MAJORITY = 0.8
+SPREAD = 1.5
+THRESHOLD = 0.4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others start a new line.
@@ -36,18 +36,23 @@ FURNITURE = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe input menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
-#: Words in the class, id or role of an element that isn't part of the article.
+#: Names, in the class, id or role, of an element that isn't part of the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr login masthead menu modal "
     "nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in one name, as in ``site-footer`` or ``post-comments``; any other word, as in
+#: ``comments-open``, gives it another meaning.
+PLACES = frozenset(
+    "area bar block bottom box container content global left list main page primary right secondary section site top "
+    "wrap wrapper".split()
+)
+SUBJECTS = frozenset("article articles entry post posts story".split())
 ARTICLES = frozenset(("article", "main"))
 #: Elements of a page's head; any other start tag ends it.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-#: Blocks that hold a piece of text rather than a whole article.
-PIECES = frozenset("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody tr ul".split())
 #: A start tag of the key closes an open element of the value that was left open.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -55,31 +60,27 @@ NAME = re.compile(r"[a-z]+")
 
 
 class Element(NamedTuple):
-    """An open element; ``number`` counts block elements along the page, and inline ones have that of their block."""
+    """An element that hasn't ended yet."""
 
     tag: str
-    number: int
     furniture: bool
     in_article: bool
 
 
 class PageLines(HTMLParser):
-    """Lines of a page, outside its furniture: text, number of tags, and the element around each."""
+    """Lines of a page, outside its furniture: the text of each and its number of tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", 0, False, False)]
-        self.parents = [-1]
-        self.tags = [""]
-        self.lines: list[tuple[str, int, int]] = []
+        self.open = [Element("", False, False)]
+        self.lines: list[tuple[str, int]] = []
         self.parts: list[str] = []
         self.tag_count = 0
-        self.holder = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tag_count, self.holder))
+            self.lines.append((text, self.tag_count))
         self.parts, self.tag_count = [], 0
 
     def close_to(self, depth: int) -> None:
@@ -107,23 +108,20 @@ class PageLines(HTMLParser):
         furniture = above.furniture or tag in FURNITURE or tag == "header" and not above.in_article
         if not furniture and attrs and tag not in ("html", "body", "main"):
             furniture = self.marked_as_furniture(tag, attrs, above.in_article)
-        number = above.number
-        if block:
-            number = len(self.parents)
-            self.parents.append(above.number)
-            self.tags.append(tag)
-        self.open.append(Element(tag, number, furniture, above.in_article or tag in ARTICLES))
+        self.open.append(Element(tag, furniture, above.in_article or tag in ARTICLES))
 
     @staticmethod
     def marked_as_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
         given = {name: (value or "").lower() for name, value in attrs}
         if "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", ""):
             return True
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        if tag in INLINE or not names.strip():
+        if tag in INLINE:
             return False
-        words = set(NAME.findall(names))
-        return not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not in_article
+        for name in " ".join(given.get(name, "") for name in ("class", "id", "role")).split():
+            words = set(NAME.findall(name)) - PLACES
+            if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | SUBJECTS or words == {"header"} and not in_article:
+                return True
+        return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -137,10 +135,7 @@ class PageLines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        inside = self.open[-1]
-        if not inside.furniture:
-            if not self.parts:
-                self.holder = inside.number
+        if not self.open[-1].furniture:
             self.parts.append(data)
 
 
@@ -160,27 +155,9 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.lines], float)
-    ratios = smoothed(sizes / np.maximum([tags for _, tags, _ in page.lines], 1))
-    content = ratios >= THRESHOLD * ratios.mean()
-    # Characters of content under each element; children have higher numbers than their parents.
-    held = np.zeros(len(page.parents))
-    np.add.at(held, [holder for _, _, holder in page.lines], np.where(content, sizes, 0))
-    for number in range(len(held) - 1, 0, -1):
-        held[page.parents[number]] += held[number]
-    holders = [at for at in np.flatnonzero(held >= MAJORITY * held[0]) if page.tags[at] not in PIECES]
-    region = named = int(holders[-1])
-    while named > 0 and page.tags[named] not in ARTICLES:
-        named = page.parents[named]
-    # Without an element that is named an article, lines below the threshold are left out.
-    chosen_lines = np.ones(len(content), bool) if named > 0 else content
-    inside = np.zeros(len(page.parents), bool)
-    inside[named if named > 0 else region] = True
-    for number in range(1, len(inside)):
-        inside[number] |= inside[page.parents[number]]
-    return " ".join(
-        text for (text, _, holder), is_chosen in zip(page.lines, chosen_lines, strict=True) if inside[holder] and is_chosen
-    )
+    ratios = smoothed(np.log1p([len(text) / max(tags, 1) for text, tags in page.lines]))
+    content = np.flatnonzero(ratios >= THRESHOLD * ratios.mean())
+    return " ".join(text for text, _ in page.lines[content[0] : content[-1] + 1])
 
 
 def main_text_column(html: Column) -> Column:
