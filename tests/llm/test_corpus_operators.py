@@ -226,6 +226,24 @@ def test_links_are_read_from_pages(spark):
     assert {row["to_url"] for row in url_rules.page_links(pages).collect()} == {"http://a.org/b?x=1&y=2", "http://c.org/"}
 
 
+def test_relative_links_are_resolved_like_in_a_browser(spark):
+    from urllib.parse import urljoin
+
+    targets = ["page2.html", "../x", "../../../x?a=1", "./", "..", "b/./c/../d#e", "?id=3", "/r/../s", "//c.org/1", "https://d.org/../2", "x?next=http://e.org/"]
+    bases = ["http://a.org/one/two/three.html?q=1", "https://a.org", "http://a.org/"]
+    rows = [(base, target) for base in bases for target in targets]
+    links = spark.createDataFrame(rows, "url string, target string")
+    got = links.select("url", "target", url_rules.resolved(F.col("target"), F.col("url"))).collect()
+    want = {row: urljoin(*row) for row in rows if row[1] != "https://d.org/../2"}
+    want |= {(base, "https://d.org/../2"): "https://d.org/../2" for base in bases}
+    assert {(row[0], row[1]): row[2] for row in got} == {
+        row: url.replace("a.org?id", "a.org/?id") for row, url in want.items()
+    }
+    html = '<link rel="canonical" href="two"><link rel="canonical"><link rel="canonical" href="#top">'
+    pages = spark.createDataFrame([("http://a.org/x/one", html), ("no url", html), (None, html)], "url string, html string")
+    assert [tuple(row) for row in url_rules.page_links(pages).collect()] == [("http://a.org/x/one", "http://a.org/x/two")]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

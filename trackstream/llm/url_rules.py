@@ -65,11 +65,36 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     return F.coalesce(*fits, nothing)
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """``from_url`` and ``to_url`` of each page's canonical link and refresh redirect.
+def without_dot_segments(path: Column) -> Column:
+    """``path``, which starts with ``/``, with its ``.`` and ``..`` segments applied."""
 
-    Targets are taken as written, or from the root of the page's host.
-    """
+    def add(kept: Column, segment: Column) -> Column:
+        above = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", above).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    # A last segment of dots names a folder, so a slash follows it.
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.concat_ws("/", F.reduce(segments, F.array().cast("array<string>"), add))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The URL that the link ``target`` means on the page ``url``; null for links into the same page."""
+    root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
+    target_path = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.when(target.startswith("/"), "").otherwise(F.regexp_extract(path, r"(?s)^.*/", 0))
+    rest = F.regexp_extract(target, r"[?#].*$", 0)
+    return (
+        F.when((target == "") | target.startswith("#"), None)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(root, path, target))
+        .otherwise(F.concat(root, without_dot_segments(F.concat(folder, target_path)), rest))
+    )
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """``from_url`` and ``to_url`` of each page's canonical link and refresh redirect, relative ones resolved."""
     tags = F.regexp_extract_all(F.col("html"), F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
     tag = F.col("tag")
     canonical = F.when(
@@ -81,16 +106,11 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(tag, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1),
     )
     target = F.regexp_replace(F.coalesce(canonical, refresh), "&amp;", "&")
-    root = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
     return (
         pages.select("url", F.explode(tags).alias("tag"))
-        .select(
-            F.col("url").alias("from_url"),
-            F.when(target.startswith("//"), F.concat(F.lit("https:"), target))
-            .when(target.startswith("/"), F.concat(root, target))
-            .otherwise(target)
-            .alias("to_url"),
-        )
+        .select("url", target.alias("target"))
+        .where("target is not null")
+        .select(F.col("url").alias("from_url"), resolved(F.col("target"), F.col("url")).alias("to_url"))
         .where("to_url like '%://%'")
     )
 
