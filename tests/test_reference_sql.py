@@ -62,6 +62,8 @@ CASES = {
     "decode_crew": (batch.decode_crew_query, R.DECODE_CREW_SQL, None),
     "crew_count_check": (batch.crew_count_check, R.CREW_COUNT_CHECK_SQL, None),
     "crew_members": (batch.crew_members, R.CREW_MEMBERS_SQL, None),
+    "crew_stays": (batch.crew_stays, R.CREW_STAYS_SQL, None),
+    "position_heatmap": (batch.position_heatmap, R.POSITION_HEATMAP_SQL, None),
     "processed_fix_store": (batch.processed_fix_store, R.PROCESSED_FIX_STORE_SQL, None),
     "track_minute_positions": (batch.track_minute_positions, R.TRACK_MINUTE_POSITIONS_SQL, 9),
     "older_record_backfill": (batch.older_record_backfill, R.OLDER_RECORD_BACKFILL_SQL, None),

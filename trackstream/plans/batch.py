@@ -21,6 +21,7 @@ from trackstream.operators import approximate, crew, fleet, landmarks, proximity
 from trackstream.operators.backfill import complete_older_records
 from trackstream.operators.forecast import forecast_backtest as score_forecast
 from trackstream.operators.forecast import forecast_next_position
+from trackstream.operators.heatmap import position_heatmap as count_map_cells
 from trackstream.operators.minutes import minute_positions
 from trackstream.operators.processed import monitor_view, process_fixes, round_measures, with_event_time
 from trackstream.operators.statistics import window_counts, window_statistics
@@ -326,6 +327,11 @@ def crew_count_check(spark: SparkSession, folder: str) -> DataFrame:
     return crew.crew_count_check(decode_crew_query(spark, folder))
 
 
+def crew_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Who was aboard, from when to when."""
+    return crew.crew_stays(decode_crew_query(spark, folder))
+
+
 def _run_folder(folder: str | None) -> str | None:
     """A new sub-folder for one run, so that what is read back is only what this run wrote."""
     return folder and f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
@@ -439,6 +445,11 @@ def track_minute_positions(spark: SparkSession, folder: str) -> DataFrame:
     return minute_positions(positions(spark, folder))
 
 
+def position_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixes and tracks per map cell at every zoom level."""
+    return count_map_cells(positions(spark, folder))
+
+
 def older_record_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Landed records with distance and phase filled in, written as JSON to a new folder and read back."""
     completed = complete_older_records(read_table(spark, folder, "fix_lines"))

@@ -448,6 +448,27 @@ SELECT poll_id, position::INTEGER AS position,
   CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.craft') = 'VARCHAR' THEN json_extract_string(e, '$.craft') END AS craft
 FROM elems"""
 
+CREW_STAYS_SQL = "WITH" + CREW_CTE + """,
+polls AS (SELECT *, row_number() OVER (ORDER BY received_at, poll_id) AS number_of_poll, count(*) OVER () AS total
+          FROM (SELECT DISTINCT ON (poll_id) * FROM crew WHERE number IS NOT NULL)),
+elems AS (SELECT number_of_poll, total, poll_id, received_at, unnest(json_extract(j, '$.people[*]')) AS e FROM polls),
+named AS (SELECT DISTINCT json_extract_string(e, '$.name') AS name, number_of_poll, total, poll_id, received_at FROM elems
+          WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR'),
+runs AS (SELECT *, number_of_poll - row_number() OVER (PARTITION BY name ORDER BY number_of_poll) AS run FROM named)
+SELECT name, arg_min(poll_id, number_of_poll) AS first_poll_id, arg_max(poll_id, number_of_poll) AS last_poll_id,
+  min(received_at) AS first_seen, max(received_at) AS last_seen, count(*) AS polls, max(number_of_poll) = max(total) AS aboard
+FROM runs GROUP BY name, run"""
+
+POSITION_HEATMAP_SQL = """
+WITH fixes AS (SELECT DISTINCT ON (track_id, seq) * FROM track_positions
+               WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+cells AS (SELECT zoom::INTEGER AS zoom, 180 / pow(2, zoom) AS size, track_id,
+            CASE WHEN longitude = 180 THEN 0 ELSE floor((longitude + 180) / (180 / pow(2, zoom))) END AS x,
+            least(floor((latitude + 90) / (180 / pow(2, zoom))), pow(2, zoom) - 1) AS y
+          FROM fixes, range(0, 9) AS levels(zoom))
+SELECT zoom, x * size - 180 AS west, y * size - 90 AS south, count(*) AS fixes, count(DISTINCT track_id) AS tracks
+FROM cells GROUP BY zoom, size, x, y"""
+
 FIX_LINE_VALIDATION_SQL = """
 WITH lj AS (SELECT *, regexp_matches(line, '^\\s*$') AS blank,
                    CASE WHEN json_valid(line) AND json_type(line::JSON) = 'OBJECT' THEN line::JSON END AS j
