@@ -23,6 +23,7 @@ from trackstream.operators.forecast import forecast_backtest as score_forecast
 from trackstream.operators.forecast import forecast_next_position
 from trackstream.operators.heatmap import position_heatmap as count_map_cells
 from trackstream.operators.minutes import minute_positions
+from trackstream.operators.motion import fixes_by_time, learn_motion, prediction_errors, recent_and_history
 from trackstream.operators.processed import monitor_view, process_fixes, round_measures, with_event_time
 from trackstream.operators.statistics import window_counts, window_statistics
 from trackstream.operators.track import enrich_track, number_fixes, previous_fix
@@ -219,6 +220,17 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return score_forecast(positions(spark, folder))
 
 
+def trajectory_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Errors of each track's learned motion on the last fifth of its fixes.
+
+    The motion is learned from the fixes before and saved as Parquet in ``target``, a new folder by default.
+    """
+    recent, history = recent_and_history(fixes_by_time(positions(spark, folder)))
+    path = target or scratch_dir(spark, "motion")
+    learn_motion(history).write.parquet(path)
+    return prediction_errors(recent, spark.read.parquet(path))
+
+
 # ------------------------------------------------- per-track reports
 
 def track_summary(spark: SparkSession, folder: str) -> DataFrame:
