@@ -29,18 +29,26 @@ def cruise(second):
     return 0.0, round((179.5 + 0.002 * second + 180) % 360 - 180, 4)
 
 
+def north_east(second):
+    """North-east by compass, at a constant speed."""
+    latitude = 40 + 0.0015 * second
+    stretched = [math.asinh(math.tan(math.radians(degrees))) for degrees in (40, latitude)]
+    return round(latitude, 4), round(-20 + math.degrees(stretched[1] - stretched[0]), 4)
+
+
 def test_predicts_hours_and_days_ahead(spark):
     rows = [
         *track(1, range(0, 3000, 10), orbit),
         # Polls further apart than one revolution, and all equally far.
         *track(2, range(0, 9_720 * 200, 9_720), orbit),
         *track(3, range(0, 600, 5), cruise),
+        *track(4, range(0, 6000, 30), north_east),
     ]
     motion = learn_motion(fixes_by_time(positions_df(spark, rows)))
-    later = [(1, 3 * 3600, orbit), (2, 30 * 86_400 + 1234, orbit), (3, 3600, cruise)]
+    later = [(1, 3 * 3600, orbit), (2, 30 * 86_400 + 1234, orbit), (3, 3600, cruise), (4, 18_000, north_east)]
     wanted = positions_df(spark, [(number, 1, START + second, *place(second)) for number, second, place in later])
     errors = {row.track_id: row.error_km for row in prediction_errors(wanted, motion).collect()}
-    assert errors[1] < 1 and errors[2] < 5 and errors[3] < 0.1
+    assert errors[1] < 1 and errors[2] < 5 and errors[3] < 0.1 and errors[4] < 0.1
 
 
 def test_tracks_that_show_no_motion_stand_still(spark):

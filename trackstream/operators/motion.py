@@ -2,10 +2,11 @@
 
 A satellite moves along a circle that stands still among the stars while the
 Earth turns under it; an aircraft or a vessel follows a circle on the Earth
-itself.  Both are one model: a great circle passed at a constant rate, in a
-frame that either turns with the Earth or doesn't.  The circle, the rate and
-the frame are fitted to a track's whole history, so an error of rounding in
-one fix is not carried on for hours, as it is by dead reckoning.
+itself, or keeps to one compass course.  So there are three candidates: a great
+circle passed at a constant rate, in a frame that turns with the Earth or
+doesn't, and a constant course at constant speed.  Each is fitted to a track's
+whole history and the closest is kept.  An error of rounding in one fix is not
+carried on for hours, as it is by dead reckoning.
 
 Each track is fitted on at most ``2 * SAMPLES`` of its fixes, spread evenly
 over its history, so a long track is no more work for a task than a short one.
@@ -39,8 +40,13 @@ AS_GOOD = 0.999
 
 MOTION_SCHEMA = (
     "track_id long, epoch long, rate double, frame_rate double, "
-    "ax double, ay double, az double, bx double, by double, bz double"
+    "ax double, ay double, az double, bx double, by double, bz double, "
+    "latitude_0 double, longitude_0 double, north_rate double, east_rate double"
 )
+#: On a constant course the poles are never reached; latitudes stay this far from them, in radians.
+POLE_MARGIN = 1e-6
+#: Changes of latitude, in radians, below which a course counts as due east or west.
+LEVEL = 1e-7
 
 
 def fixes_by_time(positions: DataFrame) -> DataFrame:
@@ -105,6 +111,21 @@ def refined_rate(time: np.ndarray, phase: np.ndarray, rate: float) -> tuple[floa
     return float(abs(np.exp(1j * (phase - rate * time)).mean())), float(rate)
 
 
+def fit_course(time: np.ndarray, latitude: np.ndarray, longitude: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """Start (time 0), northward and eastward rate of a constant course, and its median error, all in radians."""
+    limit = math.pi / 2 - POLE_MARGIN
+    north, start = np.polyfit(time, latitude, 1)
+    start = min(max(start, -limit), limit)
+    reached = np.clip(start + north * time, -limit, limit)
+    level = np.abs(reached - start) < LEVEL
+    # Longitude grows with the stretched latitude of a Mercator map, on which such a course is a straight line.
+    stretched = np.arcsinh(np.tan(reached)) - math.asinh(math.tan(start))
+    eastward = np.where(level, time / math.cos(start), stretched / (north or 1.0))
+    east, start_longitude = np.polyfit(eastward, np.unwrap(longitude), 1)
+    error = directions(reached, start_longitude + east * eastward) - directions(latitude, longitude)
+    return (start, start_longitude, north, east), float(np.median(np.linalg.norm(error, axis=1)))
+
+
 def fit_motion(fixes: pd.DataFrame) -> pd.DataFrame:
     """The motion of one track from a sample of its fixes; a track without two different times stands still."""
     fixes = fixes.drop_duplicates("timestamp").sort_values("timestamp")
@@ -128,8 +149,13 @@ def fit_motion(fixes: pd.DataFrame) -> pd.DataFrame:
         error = np.median(np.linalg.norm(reached - points, axis=1))
         if error < smallest:
             found, smallest = (rate, frame_rate, *a, *b), error
+    course = (None,) * 4
+    if len(time) > 1:
+        fitted, error = fit_course(time, latitude, longitude)
+        if error < smallest:
+            course = fitted
     names = [column.split()[0] for column in MOTION_SCHEMA.split(", ")]
-    return pd.DataFrame([(fixes["track_id"].iloc[0], epoch, *found)], columns=names)
+    return pd.DataFrame([(fixes["track_id"].iloc[0], epoch, *found, *course)], columns=names)
 
 
 def learn_motion(history: DataFrame, samples: int = SAMPLES) -> DataFrame:
@@ -156,10 +182,19 @@ def predict_positions(times: DataFrame, motion: DataFrame) -> DataFrame:
     joined = times.join(motion, "track_id")
     since = F.col("timestamp") - F.col("epoch")
     x, y, z = (F.cos(F.col("rate") * since) * F.col(f"a{axis}") + F.sin(F.col("rate") * since) * F.col(f"b{axis}") for axis in "xyz")
-    longitude = (F.atan2(y, x) - F.col("frame_rate") * since) / DEG_TO_RAD
+    limit = math.pi / 2 - POLE_MARGIN
+    start, north = F.col("latitude_0"), F.col("north_rate")
+    reached = F.greatest(F.least(start + north * since, F.lit(limit)), F.lit(-limit))
+    stretched = (F.asinh(F.tan(reached)) - F.asinh(F.tan(start))) / F.nullif(north, F.lit(0.0))
+    eastward = F.when(F.abs(reached - start) < LEVEL, since / F.cos(start)).otherwise(stretched)
+    on_course = north.isNotNull()
+    latitude = F.when(on_course, reached).otherwise(F.atan2(z, F.sqrt(x * x + y * y)))
+    longitude = F.when(on_course, F.col("longitude_0") + F.col("east_rate") * eastward).otherwise(
+        F.atan2(y, x) - F.col("frame_rate") * since
+    ) / DEG_TO_RAD
     return joined.select(
         *[times[name] for name in times.columns],
-        (F.atan2(z, F.sqrt(x * x + y * y)) / DEG_TO_RAD).alias("predicted_latitude"),
+        (latitude / DEG_TO_RAD).alias("predicted_latitude"),
         (F.pmod(longitude + 180, F.lit(360.0)) - 180).alias("predicted_longitude"),
     )
 
