@@ -81,3 +81,15 @@ def read_fix_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return parse_fix_lines(reader.text(path), "value")
+
+
+def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of an archive of landed lines: Parquet files of ``landed_at, line``, many deliveries in each.
+
+    Lines that share ``landed_at`` are one delivery.  They stand in one file, and later
+    files hold later deliveries.
+    """
+    reader = spark.readStream.schema("landed_at timestamp, line string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)

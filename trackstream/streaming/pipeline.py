@@ -93,15 +93,31 @@ def start_fix_analysis(
     partitioned by ``spark.sql.shuffle.partitions`` as set at its first
     start; the value is kept in the checkpoint.
     """
+    processed = process_fixes(read_fix_stream(spark, input_path, max_files_per_trigger))
+    return start_outputs(processed, processed, output_path, checkpoint_root, console, trigger, delay, size, name_prefix)
+
+
+def start_outputs(
+    processed: DataFrame,
+    timely: DataFrame,
+    output_path: str,
+    checkpoint_root: str | None = None,
+    console: bool = True,
+    trigger: dict | None = None,
+    delay: str = WATERMARK_DELAY,
+    size: str = WINDOW_SIZE,
+    name_prefix: str = "fix",
+) -> FixAnalysis:
+    """Start the queries over a stream of processed fixes; the statistics read ``timely``."""
+    spark = processed.sparkSession
     out = output_path.rstrip("/")
     checkpoints = checkpoint_root or f"{out}/_checkpoints"
-    processed = process_fixes(read_fix_stream(spark, input_path, max_files_per_trigger))
     paths = {"processed": f"{out}/processed", "statistics": f"{out}/statistics", "checkpoints": checkpoints}
     started: list[StreamingQuery] = []
     try:
         started.append(write_json_stream(processed, paths["processed"], checkpoints, f"{name_prefix}_processed",
                                          trigger=trigger))
-        started.append(write_json_stream(statistics_stream(processed, delay, size), paths["statistics"], checkpoints,
+        started.append(write_json_stream(statistics_stream(timely, delay, size), paths["statistics"], checkpoints,
                                          f"{name_prefix}_statistics", trigger=trigger))
         if console:
             started.append(write_console(monitor_view(processed), f"{name_prefix}_monitor", checkpoints, trigger=trigger))
