@@ -1,7 +1,7 @@
 """Distances between fixes and a table of reference points.
 
-The nearest landmark is found in one projection while the landmark table is
-small enough for an array literal, and with an exact grid join beyond that.
+For the nearest landmark a fix is compared only with those that can be nearest
+somewhere in its part of the map; a large landmark table goes through an exact grid join.
 Reports on every pair join over a salt: each landmark is copied to all salts
 and each row takes one, so Spark picks the join by size and no key is hot.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackstream.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
@@ -18,6 +18,7 @@ from trackstream.operators.proximity import NEIGHBOUR_OFFSETS
 from trackstream.session import ensure_checkpoint_dir
 
 MAX_LANDMARKS = 4096
+CELL_DEGREES = 2
 SALTS = 64
 
 
@@ -61,6 +62,33 @@ def _distances(lat: Column, lon: Column, marks: Column, radius_km: float) -> Col
     )
 
 
+def _map_cell(lat: Column, lon: Column) -> Column:
+    """Number of a position's cell in a map of ``CELL_DEGREES``; null off the map and on its upper edges."""
+    row, place = F.floor((lat + 90) / CELL_DEGREES), F.floor((lon + 180) / CELL_DEGREES)
+    on_map = (lat >= -90) & (lat < 90) & (lon >= -180) & (lon < 180)
+    return F.when(on_map, row * (360 // CELL_DEGREES) + place)
+
+
+def nearest_candidates(spark: SparkSession, marks: Column, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """For each cell of the map, the landmarks that are nearest to some point in it: ``_cell, _marks``.
+
+    No point of a cell is farther from its centre than half its height and half its
+    width together.  So a landmark that is nearest somewhere is at most twice that farther
+    from the centre than the centre's own nearest one.
+    """
+    rows, places = 180 // CELL_DEGREES, 360 // CELL_DEGREES
+    cells = spark.range(rows * places).select(
+        F.col("id").alias("_cell"),
+        (F.floor(F.col("id") / places) * CELL_DEGREES - 90 + CELL_DEGREES / 2).alias("_lat"),
+        (F.col("id") % places * CELL_DEGREES - 180 + CELL_DEGREES / 2).alias("_lon"),
+        F.explode(marks).alias("_m"),
+    )
+    away = haversine_km("_lat", "_lon", F.col("_m.latitude"), F.col("_m.longitude"), radius_km)
+    reach = 2 * radius_km * math.radians(CELL_DEGREES) * (1 + 1e-6)
+    near = cells.withColumn("_away", away).withColumn("_least", F.min("_away").over(Window.partitionBy("_cell")))
+    return near.where(F.col("_away") <= F.col("_least") + reach).groupBy("_cell").agg(F.collect_list("_m").alias("_marks"))
+
+
 def nearest_landmark(
     fixes: DataFrame,
     landmarks: DataFrame,
@@ -72,8 +100,8 @@ def nearest_landmark(
     The smallest unrounded distance wins and ties go to the smaller
     ``landmark_id`` (the minimum of ``(distance, id)`` pairs); the distance is
     then rounded half to even to 2 decimals.  Both are null for a fix
-    without coordinates.  A landmark table of up to ``max_literal`` rows is
-    compared in one projection; a larger one goes through
+    without coordinates.  With a landmark table of up to ``max_literal`` rows a fix is
+    compared with the :func:`nearest_candidates` of its cell; a larger one goes through
     :func:`nearest_landmark_by_grid`.
     """
     distinct = fixes.select("track_id", "seq", "latitude", "longitude").dropDuplicates(["track_id", "seq"])
@@ -81,8 +109,11 @@ def nearest_landmark(
         return nearest_landmark_by_grid(distinct, landmarks, radius_km)
     marks = landmark_array(landmarks, max_literal)
     located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    best = F.array_min(_distances(F.col("latitude"), F.col("longitude"), marks, radius_km))
-    out = distinct.withColumn("_best", F.when(located, best))
+    candidates = nearest_candidates(fixes.sparkSession, marks, radius_km)
+    placed = distinct.withColumn("_cell", _map_cell(F.col("latitude"), F.col("longitude")))
+    near = F.coalesce("_marks", marks)
+    best = F.array_min(_distances(F.col("latitude"), F.col("longitude"), near, radius_km))
+    out = placed.join(F.broadcast(candidates), "_cell", "left").withColumn("_best", F.when(located, best))
     return out.select(
         "track_id",
         "seq",
