@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trackstream.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from trackstream.operators.proximity import NEIGHBOUR_OFFSETS
+from trackstream.operators.sequence import DEFAULT_BLOCK_ROWS
 from trackstream.session import ensure_checkpoint_dir
 
 MAX_LANDMARKS = 4096
@@ -129,16 +130,27 @@ def landmark_closest_approach(
 ) -> DataFrame:
     """Closest distance each track came to each landmark, with the fix that reached it.
 
-    Every located fix is paired with each landmark, and the
-    minimum of ``(distance, seq, timestamp)`` is kept per track and landmark;
-    the aggregate is partial, so each task sends at most one row per track
-    and landmark to the shuffle.  Ties go to the smallest ``seq``.
+    Every located fix is measured against each landmark.  First only the least distance is
+    kept for each landmark and block of a track, a number that needs no sorting.
+    Then the minimum of ``(distance, seq, timestamp)`` is taken over the few fixes that reach
+    it.  A block lies in one task, so what is shuffled besides the fixes themselves is about
+    a row per block and landmark.  Ties go to the smallest ``seq``.
     """
     located = fixes.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    located = located.select("track_id", "seq", "timestamp", "latitude", "longitude")
-    per_mark = with_every_landmark(located, landmarks, "track_id", "seq")
+    block = F.floor(F.col("seq") / F.lit(DEFAULT_BLOCK_ROWS)).alias("_block")
+    located = located.select("track_id", block, "seq", "timestamp", "latitude", "longitude")
+    located = located.repartition("track_id", "_block")
     dist = haversine_km("latitude", "longitude", F.col("_l.latitude"), F.col("_l.longitude"), radius_km)
-    best = per_mark.groupBy("track_id", F.col("_l.landmark_id").alias("landmark_id")).agg(
+    per_mark = with_every_landmark(located, landmarks, "track_id", "seq")
+    least = per_mark.groupBy("track_id", "_block", "_l.landmark_id", "_l.latitude", "_l.longitude").agg(F.min(dist).alias("least"))
+    reached = least.groupBy("track_id", "_block").agg(
+        F.collect_list(F.struct("landmark_id", "latitude", "longitude", "least")).alias("_marks")
+    )
+    # The slack covers processors that differ in the last bits of a distance.
+    closest = located.join(reached, ["track_id", "_block"]).withColumn("_l", F.explode("_marks")).where(
+        dist <= F.col("_l.least") * (1 + 1e-9) + 1e-6
+    )
+    best = closest.groupBy("track_id", F.col("_l.landmark_id").alias("landmark_id")).agg(
         F.min(F.struct(dist.alias("d"), F.col("seq").alias("s"), F.col("timestamp").alias("t"))).alias("_m")
     )
     return best.select(
