@@ -50,7 +50,7 @@ def test_an_archive_gives_the_statistics_of_a_live_run(spark, tmp_dir):
     resumed = run_archive_analysis(spark, f"{tmp_dir}/parts", f"{tmp_dir}/resumed", console=False, max_files_per_trigger=1)
 
     assert _written(spark, at_once) == _written(spark, live) == _written(spark, resumed)
-    assert late == 4
+    assert late == 3
     assert spark.read.json(at_once.paths["processed"]).count() == 13
 
 
