@@ -42,7 +42,7 @@ def test_an_archive_gives_the_statistics_of_a_live_run(spark, tmp_dir):
 
     _archive(spark, f"{tmp_dir}/archive", DELIVERIES)
     at_once = run_archive_analysis(spark, f"{tmp_dir}/archive", f"{tmp_dir}/at-once", console=False)
-    late = sum(p["observedMetrics"]["late"]["late_rows"] for p in at_once.statistics.recentProgress if p["numInputRows"])
+    late = sum(p["observedMetrics"]["late"]["late_rows"] for p in at_once.statistics.recentProgress if "late" in p["observedMetrics"])
 
     _archive(spark, f"{tmp_dir}/parts", DELIVERIES[:3])
     run_archive_analysis(spark, f"{tmp_dir}/parts", f"{tmp_dir}/resumed", console=False, max_files_per_trigger=1, more_to_come=True)
