@@ -13,7 +13,7 @@ from trackstream.streaming import monitoring
 from trackstream.streaming.collector import accepted_positions, start_collector
 from trackstream.streaming.pipeline import run_fix_analysis, start_fix_analysis
 from trackstream.streaming.sinks import SinkInUseError, write_json_stream
-from trackstream.streaming.state import enrich_track_stream
+from trackstream.streaming.state import TRACK_GROUPS, enrich_track_stream
 
 BASE = 1704067200
 
@@ -156,6 +156,22 @@ def test_stream_enrichment_equals_batch_across_batches_and_restart(spark, tmp_di
     assert got == want
 
 
+def test_stream_enrichment_pairs_many_tracks_at_once(spark, tmp_dir):
+    tracks, now = 4 * TRACK_GROUPS, time.time() - 100
+    rows = [(track, seq, seq * 10 + track % 7, None if seq == 2 else seq * 1.5, track * 0.1)
+            for seq in range(1, 7) for track in range(tracks) if (track + seq) % 3]
+    _land_positions(spark, [r for r in rows if r[1] <= 3], f"{tmp_dir}/in", now)
+    _land_positions(spark, [r for r in rows if r[1] >= 3], f"{tmp_dir}/in", now + 1)
+    stream = spark.readStream.schema(positions_df(spark, rows[:1]).schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/in")
+    query = write_json_stream(enrich_track_stream(stream), f"{tmp_dir}/out", f"{tmp_dir}/chk", "many_tracks",
+                              trigger={"availableNow": True}, fmt="parquet")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= TRACK_GROUPS
+    order = ["track_id", "seq"]
+    got = spark.read.parquet(f"{tmp_dir}/out").orderBy(*order).collect()
+    assert got == enrich_track(positions_df(spark, rows)).orderBy(*order).collect()
+
+
 def test_fix_files_read_back_from_a_stream_sink_once_each(spark, tmp_dir):
     inp, now = f"{tmp_dir}/in", time.time() - 100
     _land(inp, "a.json", [_fix(1), _fix(1), {"latitude": None, "timestamp": BASE}], now)

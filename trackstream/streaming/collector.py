@@ -46,7 +46,7 @@ def start_collector(
 
     ``columns`` limits the landed fields, by default to all of ``COLLECTED_COLUMNS``.
 
-    Each task holds a track's share of one micro-batch, so limit the source's
+    Each task holds the share of a group of tracks in one micro-batch, so limit the source's
     files or bytes per trigger where one track may send very many rows.
     """
     landed = collected_fixes(payloads).select(*(columns or COLLECTED_COLUMNS))
