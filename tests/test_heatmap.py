@@ -1,6 +1,7 @@
 """Map cells at their edges, and counts that agree over all zoom levels."""
 
 import math
+import re
 from collections import defaultdict
 
 from tests.conftest import positions_df
@@ -29,3 +30,29 @@ def test_cells_include_their_west_and_south_edges(spark):
 
 def test_no_valid_fix_gives_no_cell(spark):
     assert position_heatmap(positions_df(spark, ROWS[7:])).count() == 0
+
+
+def test_rows_without_a_track_or_seq_and_repeated_rows(spark):
+    """Fixes without a track count as fixes only, and all those of a track without ``seq`` as one."""
+    rows = [(None, 1, 0, 1.0, 1.0), (None, 2, 0, 1.0, 1.0), (5, None, 0, 1.0, 1.0), (5, None, 0, 1.0, 1.0), (5, 5000, 0, 1.0, 1.0)]
+    found = position_heatmap(positions_df(spark, rows * 2), 1).collect()
+    assert {(r.zoom, r.fixes, r.tracks) for r in found} == {(0, 4, 1), (1, 4, 1)}
+
+
+def test_a_track_that_returns_to_a_cell_counts_once(spark):
+    """Back and forth between cells that only the coarser levels join, over several thousand fixes."""
+    rows = [(track, seq, 0, 80.0 - 40 * (seq % 4), -170.0 + 50 * (seq % 7)) for track in (1, 2) for seq in range(0, 5600, 50)]
+    want = defaultdict(list)
+    for track, _, _, latitude, longitude in rows:
+        for zoom in range(9):
+            size = 180 / 2**zoom
+            want[zoom, (longitude + 180) // size * size - 180, (latitude + 90) // size * size - 90].append(track)
+    found = {(r.zoom, r.west, r.south): (r.fixes, r.tracks) for r in position_heatmap(positions_df(spark, rows)).collect()}
+    assert found == {cell: (len(tracks), len(set(tracks))) for cell, tracks in want.items()}
+
+
+def test_only_large_cells_shuffle_a_row_for_each_track(spark):
+    plan = position_heatmap(positions_df(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) if keys.startswith("zoom")]
+    assert shuffles, plan
+    assert not any(re.search(r", track_id#\d+L?$", keys) for keys in shuffles), plan

position_heatmap: shuffle one row per track and finest cell

Symptom: position_heatmap shuffled several times what it read, mostly one row for each track, cell and zoom level.
Evidence: On 1,606,496 positions it wrote 134 MB of shuffle for 0.04 GB of input. 63 MB of that were rows of all nine levels, and the largest task held 109 MB.
Fix: Fixes go through the first shuffle as cell numbers, in short stretches of a track, so that neighbours are counted before the next one. In quadkey order a track's cells within a coarser cell stand together, so the first of them counts the track there and the levels are added up without the track. Only levels 0 and 1 still count distinct tracks.
Effect: at 1 GB of input CPU 410 -> 322 s, shuffle 1.38 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 3057 -> 927 s, shuffle 7.14 -> 3.23 GB, spill 2.52 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 126 -> 22 s, peak JVM execution memory of a task 1879 -> 671 MB; with hot keys, at 1 GB of input CPU 427 -> 348 s, shuffle 1.38 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_ZOOM = 8
 
+#: Length of the ``seq`` ranges of a track that stay together while its fixes are counted.
+STRETCH = 256
+
+#: Zoom level of the regions into which a track's cells are split, so that a long track is no single task.
+REGION_ZOOM = 2
+
 
 def cell_number(degrees: Column, edge: float, size: float) -> Column:
     """The cell of ``size`` degrees, counted from ``edge``, that holds a coordinate; a cell includes its lower edge."""
@@ -15,6 +21,13 @@ def cell_number(degrees: Column, edge: float, size: float) -> Column:
     return F.when(degrees < edge + found * size, found - 1).otherwise(found)
 
 
+def quadkey(x: Column, y: Column) -> Column:
+    """Number of a cell, two bits for each level: all cells within a coarser one have consecutive numbers."""
+    # Binary digits read in base 4 leave every other bit free.
+    across, up = (F.conv(F.bin(number), 4, 10).cast("bigint") for number in (x, y))
+    return across + 2 * up
+
+
 def position_heatmap(positions: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """``zoom, west, south, fixes, tracks`` for each map cell that holds a fix.
 
@@ -24,21 +37,33 @@ def position_heatmap(positions: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFram
     without a valid position are left out, and repeated deliveries count once.
 
     Fixes are counted in the finest cells first.  Each coarser cell is made of
-    whole finer ones, so all other levels only add up those counts.
+    whole finer ones, so all other levels only add up those counts.  In the order
+    of their quadkeys, a track's finest cells within a coarser one stand together, and
+    the first of them counts the track there.  This holds for cells within a region;
+    only in the few cells larger than that are distinct tracks counted one by one.
     """
     size = 180.0 / 2**max_zoom
     valid = positions.where("latitude between -90 and 90 and longitude between -180 and 180")
-    fixes = valid.select("track_id", "seq", "latitude", "longitude").dropDuplicates(["track_id", "seq"])
     column = cell_number(F.col("longitude"), -180.0, size) % 2 ** (max_zoom + 1)
     row = F.least(cell_number(F.col("latitude"), -90.0, size), F.lit(2**max_zoom - 1))
-    finest = fixes.groupBy("track_id", column.alias("x"), row.alias("y")).agg(F.count("*").alias("fixes"))
-    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    stretch = F.floor(F.col("seq") / STRETCH)
+    # Fixes that follow each other are often in one cell, and are counted before the next shuffle.
+    placed = valid.select("track_id", "seq", stretch.alias("stretch"), column.alias("x"), row.alias("y"))
+    copies = Window.partitionBy("track_id", "stretch", "seq").orderBy("seq")
+    fixes = placed.repartition("track_id", "stretch").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    finest = fixes.groupBy("track_id", "x", "y").agg(F.count("*").alias("fixes"))
+
+    keyed = finest.withColumn("key", quadkey(F.col("x"), F.col("y")))
+    region = F.floor(F.col("key") / 4 ** max(0, max_zoom - REGION_ZOOM))
+    ordered = keyed.withColumn("before", F.lag("key").over(Window.partitionBy("track_id", region).orderBy("key")))
+    levels = ordered.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
     wider = F.pow(F.lit(2), F.lit(max_zoom) - F.col("zoom")).cast("bigint")
-    cells = levels.groupBy("zoom", F.floor(F.col("x") / wider).alias("x"), F.floor(F.col("y") / wider).alias("y"), "track_id")
+    counted = F.floor(F.col("key") / (wider * wider)).eqNullSafe(F.floor(F.col("before") / (wider * wider)))
+    large = F.col("zoom") < REGION_ZOOM
+    tracks = F.count(F.when(~large & ~counted, F.col("track_id"))) + F.count_distinct(F.when(large, F.col("track_id")))
     width = F.lit(180.0) / F.pow(F.lit(2), F.col("zoom"))
     return (
-        cells.agg(F.sum("fixes").alias("fixes"))
-        .groupBy("zoom", "x", "y")
-        .agg(F.sum("fixes").alias("fixes"), F.count("track_id").alias("tracks"))
+        levels.groupBy("zoom", F.floor(F.col("x") / wider).alias("x"), F.floor(F.col("y") / wider).alias("y"))
+        .agg(F.sum("fixes").alias("fixes"), tracks.alias("tracks"))
         .select("zoom", (F.col("x") * width - 180).alias("west"), (F.col("y") * width - 90).alias("south"), "fixes", "tracks")
     )
